@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-REPORT_DATE = dt.date(2024, 3, 31)
+REPORT_DATE = dt.date(2024, 12, 31)
 TAX_YEAR = 2024
 TAX_MONTH = 2
 HORIZON_DAYS = 30
