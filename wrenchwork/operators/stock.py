@@ -13,10 +13,12 @@ parallel and memory-bounded as follows:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ AMBIGUOUS_LINE = "ambiguous_line"
 
 _SCALE = 1000  # quantities are exact thousandths
 
+# Ship the fold to Python workers by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOLD_SCHEMA = "seq long, item_id string, day date, outcome string, qty_after_milli long"
 
 
