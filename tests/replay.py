@@ -167,3 +167,39 @@ def job_updates(requests: pd.DataFrame, jobs: pd.DataFrame, staff: pd.DataFrame)
             job["completed_at"] = r.ts.date()
         job.update(new)
     return state
+
+
+def deletes(requests: pd.DataFrame, tables: dict[str, pd.DataFrame]) -> dict:
+    """Delete requests one at a time with cascade, restrict and set-null rules."""
+    rows = {name: set(df.id) for name, df in tables.items()}
+    refs = {
+        "customers": [("vehicles", "customer_id"), ("jobs", "customer_id"), ("invoices", "customer_id")],
+        "vehicles": [("jobs", "vehicle_id"), ("invoices", "vehicle_id")],
+        "jobs": [("invoices", "job_id")],
+    }
+    index = {
+        (child, col): tables[child][["id", col]].dropna().itertuples(index=False, name=None)
+        for parent in refs for child, col in refs[parent]
+    }
+    index = {k: list(v) for k, v in index.items()}
+    deletable = {"estimates", "purchase_bills", "expenses", "inventory", "fixed_costs", "jobs", "staff", "vehicles", "customers"}
+    out = {}
+    for r in distinct(requests, "delete_record").itertuples():
+        p = payload(r.payload)
+        table = p.get("table") if p is not None else None
+        if p is None:
+            out[r.seq] = "bad_payload"
+        elif table not in deletable:
+            out[r.seq] = "unsupported_table"
+        elif table not in rows or r.target_id not in rows[table]:
+            out[r.seq] = "not_found"
+        elif any(
+            parent_id == r.target_id and child_id in rows[child]
+            for child, col in refs.get(table, [])
+            for child_id, parent_id in index[(child, col)]
+        ):
+            out[r.seq] = "blocked"
+        else:
+            rows[table].discard(r.target_id)
+            out[r.seq] = "deleted"
+    return out

@@ -148,3 +148,14 @@ def test_estimates_price_and_number_in_order(spark, small_dir):
     assert len({r.estimate_id for r in conv}) == len(conv)
     statuses = {r.id: r.status for r in converted.estimates.collect()}
     assert all(statuses[r.estimate_id] == "converted" for r in conv)
+
+
+def test_deletes_match_replay(spark, data_dir):
+    from wrenchwork.operators.deletes import delete_records
+
+    names = ("customers", "vehicles", "staff", "inventory", "fixed_costs", "jobs", "invoices", "expenses", "purchase_bills")
+    want = replay.deletes(_pd(data_dir, "requests"), {n: _pd(data_dir, n) for n in names})
+    t = Tables(spark, data_dir)
+    run = delete_records(t.get_many(names), t["requests"])
+    got = {r.seq: r.outcome for r in run.outcomes.collect()}
+    assert got == want

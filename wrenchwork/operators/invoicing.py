@@ -32,6 +32,7 @@ ALREADY_INVOICED = "already_invoiced"
 
 @dataclass
 class InvoiceRun:
+    accepted: DataFrame
     new_invoices: DataFrame
     invoices: DataFrame
     jobs: DataFrame
@@ -114,6 +115,7 @@ def generate_invoices(
         ]
     )
     return InvoiceRun(
+        accepted=accepted.select("seq", "job_id", "day"),
         new_invoices=new_invoices,
         invoices=invoices.unionByName(new_invoices),
         jobs=new_jobs,

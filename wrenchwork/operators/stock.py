@@ -46,7 +46,7 @@ _SCALE = 1000  # quantities are exact thousandths
 # Ship the fold to Python workers by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FOLD_SCHEMA = "seq long, item_id string, day date, outcome string, qty_after_milli long"
+FOLD_SCHEMA = "seq long, item_id string, day date, outcome string, qty_after_milli long, receipt boolean"
 
 
 def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,6 +89,7 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "day": pdf["day"],
                 "outcome": outcomes,
                 "qty_after_milli": pd.Series(after, dtype="int64"),
+                "receipt": pdf["_receipt"],
             }
         )
 
@@ -97,12 +98,9 @@ def _milli(col: Column) -> Column:
     return (col * F.lit(_SCALE)).cast("long")
 
 
-def stock_movements(inventory: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every distinct ``adjust_stock`` request with its outcome and the balance after it.
-
-    Columns: seq, item_id, day, outcome, qty_after (decimal(18,3); null for unknown items).
-    """
-    moves = command_requests(requests, "adjust_stock").select(
+def adjustment_moves(requests: DataFrame) -> DataFrame:
+    """Distinct ``adjust_stock`` requests as moves: seq, item_id, day, bad, mtype, qty."""
+    return command_requests(requests, "adjust_stock").select(
         "seq",
         F.col("target_id").alias("item_id"),
         "day",
@@ -110,6 +108,29 @@ def stock_movements(inventory: DataFrame, requests: DataFrame) -> DataFrame:
         field("type").alias("mtype"),
         number("qty", 18, 3).alias("qty"),
     )
+
+
+def stock_movements(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """Every distinct ``adjust_stock`` request with its outcome and the balance after it.
+
+    Columns: seq, item_id, day, outcome, qty_after (decimal(18,3); null for unknown items).
+    ``receipts`` (seq, item_id, day, qty) are stock received on bills; they are folded in as
+    additions at their own seq but are not reported as movements.
+    """
+    return _ledger_rows(inventory, requests, receipts).filter(~F.col("receipt")).drop("receipt")
+
+
+def _ledger_rows(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    """Adjustments and receipts with outcome, balance after, and a ``receipt`` flag."""
+    moves = adjustment_moves(requests).withColumn("_receipt", F.lit(False))
+    if receipts is not None:
+        per_request = receipts.groupBy("seq", "item_id", "day").agg(F.sum("qty").alias("qty"))
+        moves = moves.unionByName(
+            per_request.select(
+                "seq", "item_id", "day", F.lit(False).alias("bad"), F.lit("add").alias("mtype"),
+                F.col("qty").cast("decimal(18,3)").alias("qty"), F.lit(True).alias("_receipt"),
+            )
+        )
     opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.first("qty").alias("opening"))
     checked = moves.join(opening, "item_id", "left").withColumn(
         "pre",
@@ -117,9 +138,10 @@ def stock_movements(inventory: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("bad") | F.col("qty").isNull(), F.lit(BAD_PAYLOAD))
         .when(~F.coalesce(F.col("mtype").isin(*MOVEMENT_TYPES), F.lit(False)), F.lit(BAD_TYPE)),
     )
-    unknown = checked.filter(F.col("pre") == NOT_FOUND).select(
-        "seq", "item_id", "day", "pre", F.lit(None).cast("decimal(18,3)").alias("qty_after")
-    ).withColumnRenamed("pre", "outcome")
+    unknown = checked.filter((F.col("pre") == NOT_FOUND) & ~F.col("_receipt")).select(
+        "seq", "item_id", "day", F.col("pre").alias("outcome"), F.lit(None).cast("decimal(18,3)").alias("qty_after"),
+        F.lit(False).alias("receipt"),
+    )
     known = checked.filter(F.col("opening").isNotNull())
     # segment = seq of the latest valid `set` at or before the row (-1 before any set)
     is_set = F.col("pre").isNull() & (F.col("mtype") == "set")
@@ -127,20 +149,30 @@ def stock_movements(inventory: DataFrame, requests: DataFrame) -> DataFrame:
     segmented = known.withColumn("seg", F.coalesce(F.max(F.when(is_set, F.col("seq"))).over(history), F.lit(-1)))
     folded = (
         segmented.select(
-            "seq", "item_id", "day", "seg", "pre", "mtype",
+            "seq", "item_id", "day", "seg", "pre", "mtype", "_receipt",
             _milli(F.col("qty")).alias("qty_milli"), _milli(F.col("opening")).alias("opening_milli"),
         )
         .repartition("item_id", "seg")
-        .sortWithinPartitions("item_id", "seg", "seq")
+        .sortWithinPartitions("item_id", "seg", "seq", "_receipt")
         .mapInPandas(_fold_segments, FOLD_SCHEMA)
     )
     result = folded.select(
         "seq", "item_id", "day", "outcome",
         (F.col("qty_after_milli").cast("decimal(20,0)") / F.lit(_SCALE)).cast("decimal(18,3)").alias("qty_after"),
+        "receipt",
     )
     return result.unionByName(unknown)
 
 
+def final_balances(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """The inventory with balances after every adjustment and receipt, in seq order."""
+    rows = _ledger_rows(inventory, requests, receipts).filter(F.col("qty_after").isNotNull())
+    last = rows.groupBy(F.col("item_id").alias("id")).agg(F.max_by("qty_after", F.struct("seq", "receipt")).alias("_bal"))
+    return inventory.join(last, "id", "left").select(
+        *[F.coalesce(F.col("_bal"), F.col("qty")).cast("decimal(10,3)").alias("qty") if c == "qty" else F.col(c) for c in inventory.columns]
+    )
+
+
 @dataclass
 class StockRun:
     movements: DataFrame
@@ -194,6 +226,7 @@ BILL_ITEMS = "array<struct<part_name:string,part_no:string,qty:decimal(38,10),co
 @dataclass
 class ReceiptRun:
     receipts: DataFrame
+    stock_in: DataFrame
     bills: DataFrame
     inventory: DataFrame
     rejects: DataFrame
@@ -271,7 +304,10 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
             ).alias("items"),
         )
     )
-    return ReceiptRun(receipts=receipts, bills=bills, inventory=new_inventory, rejects=refusals(decided, F.col("reason")))
+    stock_in = accepted_lines.filter(F.col("match").isin(MATCH_PART_NO, MATCH_NAME)).join(
+        reqs.select("seq", "day"), "seq"
+    ).select("seq", "item_id", "day", "qty")
+    return ReceiptRun(receipts=receipts, stock_in=stock_in, bills=bills, inventory=new_inventory, rejects=refusals(decided, F.col("reason")))
 
 
 @dataclass
