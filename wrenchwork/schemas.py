@@ -176,3 +176,13 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
 
 # Defaults for invoice columns added after the first release; they are not recomputed.
 LEGACY_INVOICE_DEFAULTS = {"tax_rate": "5.00", "tax_amount": "0.00", "grand_total": "0.00"}
+
+# Column defaults applied when a new row omits the column.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "customers": {"customer_type": "individual"},
+    "jobs": {"status": "pending", "priority": "normal", "discount": "0.00"},
+    "fixed_costs": {"frequency": "monthly", "reminder_days": 7, "active": True, "paid": False},
+    "inventory": {"cost_price": "0.00", "sell_price": "0.00", "qty": "0.000", "reorder_qty": "0.000"},
+    "invoices": {"paid": False, "tax_rate": "5.00"},
+    "purchase_bills": {"paid": False},
+}

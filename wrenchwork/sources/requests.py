@@ -88,6 +88,26 @@ def iso_date(name: str) -> Column:
     return F.when(field_type(name) == "STRING", F.expr(f"try_to_date(try_variant_get(doc, '$.{name}', 'string'), 'yyyy-MM-dd')"))
 
 
+def typed_field(name: str, dtype) -> Column:
+    """A field read strictly as a column type: text must be a JSON string, numbers JSON numbers,
+    dates ``yyyy-MM-dd`` strings and booleans JSON booleans; anything else is null."""
+    from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType, TimestampNTZType
+
+    if isinstance(dtype, StringType):
+        return F.when(field_type(name) == "STRING", field(name))
+    if isinstance(dtype, DateType):
+        return iso_date(name)
+    if isinstance(dtype, DecimalType):
+        return number(name, dtype.precision, dtype.scale)
+    if isinstance(dtype, IntegralType):
+        return F.when(field_type(name).rlike("^(TINYINT|SMALLINT|INT|BIGINT)"), field(name, dtype.simpleString()))
+    if isinstance(dtype, BooleanType):
+        return F.when(field_type(name) == "BOOLEAN", field(name, "boolean"))
+    if isinstance(dtype, TimestampNTZType):
+        return F.when(field_type(name) == "STRING", F.expr(f"try_cast(try_variant_get(doc, '$.{name}', 'string') AS TIMESTAMP_NTZ)"))
+    return field(name, dtype.simpleString())
+
+
 def request_outcome(kind: Column, payload: Column) -> Column:
     """``unknown_kind``, ``bad_payload`` or ``ok`` for one request row (target ids are not checked)."""
     return (
