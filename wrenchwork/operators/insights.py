@@ -276,3 +276,58 @@ DISTINCT_CUSTOMERS_BY_MONTH_SQL = """
 SELECT strftime(date_issued, '%Y-%m') AS month, COUNT(*) AS invoices, CAST(COUNT(DISTINCT customer_id) AS DOUBLE) AS customers_estimate
 FROM invoices GROUP BY 1
 """
+
+
+def aged_receivables(invoices: DataFrame, customers: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Unpaid invoice amounts per customer by age on ``as_of``: up to 30 days (future issue dates
+    included), 31-60, 61-90 and over 90 days, with the total and count, for collections."""
+    day = as_date(as_of)
+    age = F.datediff(F.lit(day), F.col("date_issued"))
+
+    def bucket(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("subtotal"))), F.lit(0)).cast("decimal(20,2)")
+
+    per_customer = invoices.filter(~F.col("paid")).groupBy("customer_id").agg(
+        bucket(age <= 30).alias("current_0_30"),
+        bucket(age.between(31, 60)).alias("days_31_60"),
+        bucket(age.between(61, 90)).alias("days_61_90"),
+        bucket(age > 90).alias("over_90"),
+        F.sum("subtotal").cast("decimal(20,2)").alias("total"),
+        F.count(F.lit(1)).alias("invoices"),
+    )
+    names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    return per_customer.join(names, "customer_id", "left").select(
+        "customer_id", "customer_name", "current_0_30", "days_31_60", "days_61_90", "over_90", "total", "invoices"
+    )
+
+
+def stock_value_by_category(inventory: DataFrame) -> DataFrame:
+    """Items, quantity, exact value at cost and low-stock count per stock category (blank as Uncategorized)."""
+    category = F.when(blank(F.col("category")), F.lit("Uncategorized")).otherwise(F.col("category"))
+    return inventory.groupBy(category.alias("category")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("qty").cast("decimal(20,3)").alias("qty"),
+        F.sum(F.col("qty") * F.col("cost_price")).cast("decimal(31,5)").alias("value"),
+        F.count_if(F.col("qty") <= F.col("reorder_qty")).alias("low_stock"),
+    )
+
+
+AGED_RECEIVABLES_SQL = """
+WITH u AS (SELECT customer_id, subtotal, DATE '{as_of}' - date_issued AS age FROM invoices WHERE NOT paid),
+g AS (SELECT customer_id,
+        CAST(COALESCE(SUM(subtotal) FILTER (WHERE age <= 30), 0) AS DECIMAL(20,2)) AS current_0_30,
+        CAST(COALESCE(SUM(subtotal) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS DECIMAL(20,2)) AS days_31_60,
+        CAST(COALESCE(SUM(subtotal) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS DECIMAL(20,2)) AS days_61_90,
+        CAST(COALESCE(SUM(subtotal) FILTER (WHERE age > 90), 0) AS DECIMAL(20,2)) AS over_90,
+        CAST(SUM(subtotal) AS DECIMAL(20,2)) AS total, COUNT(*) AS invoices
+      FROM u GROUP BY customer_id)
+SELECT g.customer_id, c.name AS customer_name, current_0_30, days_31_60, days_61_90, over_90, total, invoices
+FROM g LEFT JOIN customers c ON c.id = g.customer_id
+"""
+
+STOCK_VALUE_BY_CATEGORY_SQL = """
+SELECT CASE WHEN category IS NULL OR category = '' THEN 'Uncategorized' ELSE category END AS category,
+       COUNT(*) AS items, CAST(SUM(qty) AS DECIMAL(20,3)) AS qty, CAST(SUM(qty * cost_price) AS DECIMAL(31,5)) AS value,
+       COUNT(*) FILTER (WHERE qty <= reorder_qty) AS low_stock
+FROM inventory GROUP BY 1
+"""

@@ -151,3 +151,12 @@ def run_approx_turnaround_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_approx_invoice_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ins.approx_invoice_value_quantiles(Tables(spark, tables_dir)["invoices"])
+
+
+def run_aged_receivables(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ins.aged_receivables(t["invoices"], t["customers"], as_of)
+
+
+def run_stock_value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ins.stock_value_by_category(Tables(spark, tables_dir)["inventory"])
