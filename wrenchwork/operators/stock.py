@@ -66,7 +66,11 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ):
             if (item, seg) != key:
                 key = (item, seg)
-                balance = int(opening)
+                balance = None if opening is None or opening != opening else int(opening)
+            if balance is None:  # no such item
+                outcomes.append(NOT_FOUND)
+                after.append(None)
+                continue
             if pre is not None and pre == pre:
                 outcomes.append(pre)
             elif mtype == "add":
@@ -88,7 +92,7 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "item_id": pdf["item_id"],
                 "day": pdf["day"],
                 "outcome": outcomes,
-                "qty_after_milli": pd.Series(after, dtype="int64"),
+                "qty_after_milli": pd.array(after, dtype="Int64"),
                 "receipt": pdf["_receipt"],
             }
         )
@@ -138,11 +142,7 @@ def _ledger_rows(inventory: DataFrame, requests: DataFrame, receipts: DataFrame
         .when(F.col("bad") | F.col("qty").isNull(), F.lit(BAD_PAYLOAD))
         .when(~F.coalesce(F.col("mtype").isin(*MOVEMENT_TYPES), F.lit(False)), F.lit(BAD_TYPE)),
     )
-    unknown = checked.filter((F.col("pre") == NOT_FOUND) & ~F.col("_receipt")).select(
-        "seq", "item_id", "day", F.col("pre").alias("outcome"), F.lit(None).cast("decimal(18,3)").alias("qty_after"),
-        F.lit(False).alias("receipt"),
-    )
-    known = checked.filter(F.col("opening").isNotNull())
+    known = checked.filter(F.col("opening").isNotNull() | ~F.col("_receipt"))
     # segment = seq of the latest valid `set` at or before the row (-1 before any set)
     is_set = F.col("pre").isNull() & (F.col("mtype") == "set")
     history = Window.partitionBy("item_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -161,7 +161,7 @@ def _ledger_rows(inventory: DataFrame, requests: DataFrame, receipts: DataFrame
         (F.col("qty_after_milli").cast("decimal(20,0)") / F.lit(_SCALE)).cast("decimal(18,3)").alias("qty_after"),
         "receipt",
     )
-    return result.unionByName(unknown)
+    return result
 
 
 def final_balances(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None = None) -> DataFrame:

@@ -38,10 +38,12 @@ _NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 def distinct_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
     """One row per ``seq``; redelivered copies are identical rows, so any copy will do.
 
-    Filtering on ``kind`` first lets the filter reach the scan and shrinks the shuffle.
+    Copies repeat every column, so ``distinct()`` equals de-duplication on ``seq`` and plans as
+    a hash aggregate that removes copies map-side before the shuffle. Filtering on ``kind``
+    first lets the filter reach the scan and shrinks the shuffle.
     """
     df = requests if kind is None else requests.filter(F.col("kind") == F.lit(kind))
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def is_object(payload: Column | str = "payload") -> Column:
