@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings a workshop job expects; the cluster's own values win where they are already set.
@@ -33,7 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     base = conf_dir or ctx_dir
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # a single-machine session: a fresh scratch folder is shared by its only executor
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        ctx_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir and ctx_dir:
         # the context adds a random subfolder; keep our outputs beside it
         base = ctx_dir.rsplit("/", 1)[0]
