@@ -236,7 +236,9 @@ def run_toggle_fixed_costs(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def run_approx_busiest_stock_items(spark: SparkSession, tables_dir: str, k: int = BUSIEST_K) -> DataFrame:
     """The k most-adjusted stock items with their request counts (exact counts, within the allowed error)."""
-    requests = Tables(spark, tables_dir)["requests"].filter(F.col("kind") == "adjust_stock")
+    requests = Tables(spark, tables_dir)["requests"].filter(
+        (F.col("kind") == "adjust_stock") & F.col("target_id").isNotNull()
+    )
     per_item = (
         requests.select("target_id", "seq").distinct()
         .groupBy(F.col("target_id").alias("item_id"))

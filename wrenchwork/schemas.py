@@ -134,8 +134,8 @@ STRING_LIMITS: dict[str, dict[str, int]] = {
         "id": _KEY, "job_num": 20, "customer_id": _KEY, "vehicle_id": _KEY, "staff_id": _KEY,
         "department": 100,
     },
-    "job_services": {"id": _KEY, "job_id": _KEY, "description": 200, "department": 100},
-    "job_parts": {"id": _KEY, "job_id": _KEY, "description": 200, "part_no": 100},
+    "job_services": {"id": _KEY, "job_id": _KEY, "department": 100},
+    "job_parts": {"id": _KEY, "job_id": _KEY, "part_no": 100},
     "invoices": {
         "id": _KEY, "job_id": _KEY, "customer_id": _KEY, "vehicle_id": _KEY, "inv_num": 50,
         "payment_method": 50,
