@@ -187,3 +187,29 @@ CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
     for t, keys in UNIQUE_KEYS.items()
     for k in keys
 )
+
+
+def _validate_rows_sql() -> str:
+    """DuckDB statement listing failing rows, generated from the declared checks."""
+    parts = []
+    for table in REQUIRED:
+        if table == "requests":
+            continue
+        checks = [f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" for c in REQUIRED[table]]
+        for c, allowed in DOMAINS.get(table, {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            checks.append(f"CASE WHEN {c} NOT IN ({values}) THEN 'bad_value:{c}' END")
+        for c, limit in STRING_LIMITS.get(table, {}).items():
+            checks.append(f"CASE WHEN length({c}) > {limit} THEN 'too_long:{c}' END")
+        if table == "purchase_bills":
+            for c, limit in BILL_ITEM_LIMITS.items():
+                checks.append(f"CASE WHEN len(list_filter(items, lambda x: length(x.{c}) > {limit})) > 0 THEN 'too_long:{c}' END")
+        reasons = f"list_sort(list_distinct(list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL)))"
+        parts.append(
+            f"SELECT '{table}' AS table_name, id AS row_id, reasons FROM "
+            f"(SELECT id, {reasons} AS reasons FROM {table}) WHERE len(reasons) > 0"
+        )
+    return " UNION ALL ".join(parts)
+
+
+VALIDATE_ROWS_SQL = _validate_rows_sql()
