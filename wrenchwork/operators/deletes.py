@@ -6,7 +6,8 @@ joining each request with every referencing row (a fleet customer may own a thir
 the referencing rows are first reduced per parent and creation seq (stored rows count as created
 before the log) to the latest deletion seq among them, with "never deleted" as +infinity; a
 request at seq ``s`` is blocked when some span was created before ``s`` and ends after it.
-Referencing tables are resolved child-first (jobs, then vehicles, then customers), so a chain of
+Tables are decided in levels, children first (jobs and estimates, then staff and vehicles, then
+customers), all tables of a level in one pass over unioned keys and references, so a chain of
 deletes in one log behaves as it would one request at a time.
 
 Rules: job, estimate and bill lines go with their parent; a customer, vehicle or job with an
@@ -19,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, command_requests, field
@@ -37,8 +38,13 @@ RESTRICTING = {
     "jobs": [("invoices", "job_id")],
     "staff": [("estimates", "staff_id")],
 }
-# Tables a delete request may name, in the order their blockers must be resolved (children first).
-DELETABLE = ("estimates", "purchase_bills", "expenses", "inventory", "fixed_costs", "jobs", "staff", "vehicles", "customers")
+# Tables a delete request may name, by level: a table's blockers live in earlier levels.
+LEVELS = (
+    ("estimates", "purchase_bills", "expenses", "inventory", "fixed_costs", "jobs"),
+    ("staff", "vehicles"),
+    ("customers",),
+)
+DELETABLE = tuple(t for level in LEVELS for t in level)
 
 
 @dataclass
@@ -47,8 +53,9 @@ class DeleteRun:
     tables: dict[str, DataFrame]
 
 
-def _deletion_seqs(decided: DataFrame) -> DataFrame:
-    return decided.filter(F.col("outcome") == DELETED).select(F.col("target_id").alias("id"), F.col("seq").alias("_del_seq"))
+def _born(df: DataFrame) -> Column:
+    """Seq at which a row came to exist; stored rows existed before the log."""
+    return F.col("create_seq") if "create_seq" in df.columns else F.lit(-1).cast("long")
 
 
 def delete_records(tables: dict[str, DataFrame], requests: DataFrame) -> DeleteRun:
@@ -56,51 +63,60 @@ def delete_records(tables: dict[str, DataFrame], requests: DataFrame) -> DeleteR
 
     ``tables`` holds the stored tables and, optionally, ``estimates``. Outcome: ``deleted``,
     ``not_found`` (no such row, or deleted earlier), ``blocked``, ``bad_payload`` or
-    ``unsupported_table``.
+    ``unsupported_table``. All tables are decided together, one round per level of LEVELS.
     """
-    reqs = command_requests(requests, "delete_record").select(
-        "seq", "target_id", "bad", field("table").alias("table_name")
-    )
-    decided_parts: list[DataFrame] = []
-    decided: dict[str, DataFrame] = {}
-    for table in DELETABLE:
-        mine = reqs.filter(~F.col("bad") & (F.col("table_name") == table))
-        if table not in tables:
-            decided_parts.append(mine.select("seq", "table_name", "target_id", F.lit(NOT_FOUND).alias("outcome")))
-            continue
-        src = tables[table]
-        born = F.col("create_seq") if "create_seq" in src.columns else F.lit(-1).cast("long")
-        ids = src.groupBy(F.col("id").alias("target_id")).agg(F.min(born).alias("_born"))
-        checked = mine.join(ids, "target_id", "left").withColumn(
-            "_exists", F.when(F.col("_born") < F.col("seq"), F.lit(True))
+    reqs = command_requests(requests, "delete_record").select("seq", "target_id", "bad", field("table").alias("table_name"))
+    present = [t for t in DELETABLE if t in tables]
+    keys = reduce(
+        DataFrame.unionByName,
+        [tables[t].select(F.lit(t).alias("table_name"), F.col("id").alias("target_id"), _born(tables[t]).alias("_b")) for t in present],
+    ).groupBy("table_name", "target_id").agg(F.min("_b").alias("_born"))
+    edges = [
+        tables[child]
+        .filter(F.col(column).isNotNull())
+        .select(
+            F.lit(parent).alias("table_name"), F.col(column).alias("target_id"),
+            F.lit(child).alias("child_table"), F.col("id").alias("child_id"), _born(tables[child]).alias("_from"),
         )
-        blockers = []
-        for child, column in RESTRICTING.get(table, []):
-            if child not in tables:
-                continue
-            child_df = tables[child]
-            born = F.col("create_seq") if "create_seq" in child_df.columns else F.lit(-1).cast("long")
-            rows = child_df.filter(F.col(column).isNotNull()).select("id", F.col(column).alias("target_id"), born.alias("_from"))
-            if child in decided:
-                rows = rows.join(_deletion_seqs(decided[child]), "id", "left")
+        for parent, refs in RESTRICTING.items()
+        for child, column in refs
+        if parent in tables and child in tables
+    ]
+    blockers = reduce(DataFrame.unionByName, edges) if edges else None
+    checked = (
+        reqs.filter(~F.col("bad") & F.col("table_name").isin(*present))
+        .join(keys, ["table_name", "target_id"], "left")
+        .withColumn("_exists", F.when(F.col("_born") < F.col("seq"), F.lit(True)))
+    )
+    decided: DataFrame | None = None
+    for level in LEVELS:
+        mine = checked.filter(F.col("table_name").isin(*level))
+        if blockers is not None:
+            rows = blockers.filter(F.col("table_name").isin(*level))
+            if decided is not None:
+                gone = decided.filter(F.col("outcome") == DELETED).select(
+                    F.col("table_name").alias("child_table"), F.col("target_id").alias("child_id"), F.col("seq").alias("_del")
+                )
+                rows = rows.join(gone, ["child_table", "child_id"], "left")
             else:
-                rows = rows.withColumn("_del_seq", F.lit(None).cast("long"))
-            blockers.append(rows.select("target_id", "_from", F.coalesce(F.col("_del_seq"), F.lit(_NEVER)).alias("_until")))
-        if blockers:
+                rows = rows.withColumn("_del", F.lit(None).cast("long"))
             # one row per parent and creation seq: the latest deletion among those rows
-            spans = reduce(DataFrame.unionByName, blockers).groupBy("target_id", "_from").agg(F.max("_until").alias("_until"))
+            spans = rows.groupBy("table_name", "target_id", "_from").agg(
+                F.max(F.coalesce(F.col("_del"), F.lit(_NEVER))).alias("_until")
+            )
             hits = (
-                mine.select("seq", "target_id")
-                .join(spans, "target_id")
+                mine.select("seq", "table_name", "target_id")
+                .join(spans, ["table_name", "target_id"])
                 .filter((F.col("_from") < F.col("seq")) & (F.col("_until") > F.col("seq")))
                 .select("seq").distinct().withColumn("_blocked", F.lit(True))
             )
-            checked = checked.join(hits, "seq", "left")
+            mine = mine.join(hits, "seq", "left")
         else:
-            checked = checked.withColumn("_blocked", F.lit(None).cast("boolean"))
-        live = checked.filter(F.col("_exists").isNotNull())
-        first = live.filter(F.col("_blocked").isNull()).groupBy("target_id").agg(
-            F.min("seq").alias("_first")
+            mine = mine.withColumn("_blocked", F.lit(None).cast("boolean"))
+        first = (
+            mine.filter(F.col("_exists").isNotNull() & F.col("_blocked").isNull())
+            .groupBy("table_name", "target_id")
+            .agg(F.min("seq").alias("_first"))
         )
         outcome = (
             F.when(F.col("_exists").isNull(), F.lit(NOT_FOUND))
@@ -108,15 +124,16 @@ def delete_records(tables: dict[str, DataFrame], requests: DataFrame) -> DeleteR
             .when(F.col("seq") == F.col("_first"), F.lit(DELETED))
             .otherwise(F.lit(NOT_FOUND))
         )
-        part = checked.join(first, "target_id", "left").select("seq", "table_name", "target_id", outcome.alias("outcome"))
-        decided_parts.append(part)
-        decided[table] = part
+        part = mine.join(first, ["table_name", "target_id"], "left").select("seq", "table_name", "target_id", outcome.alias("outcome"))
+        decided = part if decided is None else decided.unionByName(part)
+    missing_tables = reqs.filter(~F.col("bad") & F.col("table_name").isin(*[t for t in DELETABLE if t not in tables])).select(
+        "seq", "table_name", "target_id", F.lit(NOT_FOUND).alias("outcome")
+    )
     other = reqs.filter(F.col("bad") | ~F.coalesce(F.col("table_name").isin(*DELETABLE), F.lit(False))).select(
         "seq", "table_name", "target_id",
         F.when(F.col("bad"), F.lit(BAD_PAYLOAD)).otherwise(F.lit(UNSUPPORTED)).alias("outcome"),
     )
-    outcomes = reduce(DataFrame.unionByName, decided_parts + [other])
-
+    outcomes = decided.unionByName(missing_tables).unionByName(other)
     return DeleteRun(outcomes=outcomes, tables=apply_deletions(tables, outcomes))
 
 
