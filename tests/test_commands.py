@@ -34,6 +34,13 @@ def test_stock_movements_match_sequential_replay(spark, data_dir):
     assert got == want
 
 
+def test_stock_segments_carry_across_small_blocks(spark, small_dir):
+    want = replay.stock_movements(_pd(small_dir, "requests"), _pd(small_dir, "inventory"))
+    t = Tables(spark, small_dir)
+    got = {r.seq: (r.outcome, r.qty_after) for r in stk.stock_movements(t["inventory"], t["requests"], segment_block=7).collect()}
+    assert got == want
+
+
 def test_stock_fold_does_not_depend_on_partitioning(spark, small_dir):
     t = Tables(spark, small_dir)
     a = stk.stock_movements(t["inventory"], t["requests"]).collect()

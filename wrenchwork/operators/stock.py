@@ -5,7 +5,8 @@ applies depends on the refusals before it and no window sum can express it. The
 parallel and memory-bounded as follows:
 
 * a ``set`` replaces the balance whatever came before, so each item's history is cut into
-  independent segments that start at a ``set`` (or at the opening balance);
+  independent segments that start at a ``set`` (or at the opening balance); segment ids are
+  found per block of seqs, so no step sorts a whole item in one task;
 * rows are hash-partitioned by ``(item, segment)`` and sorted by ``seq`` within partitions;
 * ``mapInPandas`` walks the sorted Arrow batches once, carrying only the current balance, in
   exact integer thousandths. A long segment streams through; it is never held in memory.
@@ -98,6 +99,36 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+# Rows per block when numbering segments; a block is the unit of work of the inner window.
+SEGMENT_BLOCK = 1 << 16
+
+
+def with_segments(moves: DataFrame, block: int = SEGMENT_BLOCK) -> DataFrame:
+    """Adds ``seg``: the seq of the latest valid ``set`` at or before each row of its item (-1 if none).
+
+    Computed without a window over a whole item: the latest set per (item, block of seqs) is a
+    grouped aggregate; a running max over that small per-block table carries the last set into
+    each block; a window within (item, block) finishes the rows. A hot item spreads over its
+    blocks instead of landing in one task.
+    """
+    is_set = F.col("pre").isNull() & (F.col("mtype") == "set")
+    blocked = moves.withColumn("_block", F.floor(F.col("seq") / F.lit(block))).withColumn(
+        "_set_seq", F.when(is_set, F.col("seq"))
+    )
+    per_block = blocked.groupBy("item_id", "_block").agg(F.max("_set_seq").alias("_block_set"))
+    before = Window.partitionBy("item_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(
+        F.col("item_id").alias("_c_item"), F.col("_block").alias("_c_block"), F.max("_block_set").over(before).alias("_carry")
+    )
+    within = Window.partitionBy("item_id", "_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = F.col("item_id").eqNullSafe(F.col("_c_item")) & (F.col("_block") == F.col("_c_block"))
+    return (
+        blocked.join(carry, matched)
+        .withColumn("seg", F.coalesce(F.max("_set_seq").over(within), F.col("_carry"), F.lit(-1)))
+        .drop("_block", "_set_seq", "_carry", "_c_item", "_c_block")
+    )
+
+
 def _milli(col: Column) -> Column:
     return (col * F.lit(_SCALE)).cast("long")
 
@@ -114,17 +145,21 @@ def adjustment_moves(requests: DataFrame) -> DataFrame:
     )
 
 
-def stock_movements(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+def stock_movements(
+    inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None = None, segment_block: int = SEGMENT_BLOCK
+) -> DataFrame:
     """Every distinct ``adjust_stock`` request with its outcome and the balance after it.
 
     Columns: seq, item_id, day, outcome, qty_after (decimal(18,3); null for unknown items).
     ``receipts`` (seq, item_id, day, qty) are stock received on bills; they are folded in as
     additions at their own seq but are not reported as movements.
     """
-    return _ledger_rows(inventory, requests, receipts).filter(~F.col("receipt")).drop("receipt")
+    return _ledger_rows(inventory, requests, receipts, segment_block).filter(~F.col("receipt")).drop("receipt")
 
 
-def _ledger_rows(inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None) -> DataFrame:
+def _ledger_rows(
+    inventory: DataFrame, requests: DataFrame, receipts: DataFrame | None, segment_block: int = SEGMENT_BLOCK
+) -> DataFrame:
     """Adjustments and receipts with outcome, balance after, and a ``receipt`` flag."""
     moves = adjustment_moves(requests).withColumn("_receipt", F.lit(False))
     if receipts is not None:
@@ -143,10 +178,7 @@ def _ledger_rows(inventory: DataFrame, requests: DataFrame, receipts: DataFrame
         .when(~F.coalesce(F.col("mtype").isin(*MOVEMENT_TYPES), F.lit(False)), F.lit(BAD_TYPE)),
     )
     known = checked.filter(F.col("opening").isNotNull() | ~F.col("_receipt"))
-    # segment = seq of the latest valid `set` at or before the row (-1 before any set)
-    is_set = F.col("pre").isNull() & (F.col("mtype") == "set")
-    history = Window.partitionBy("item_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segmented = known.withColumn("seg", F.coalesce(F.max(F.when(is_set, F.col("seq"))).over(history), F.lit(-1)))
+    segmented = with_segments(known, segment_block)
     folded = (
         segmented.select(
             "seq", "item_id", "day", "seg", "pre", "mtype", "_receipt",

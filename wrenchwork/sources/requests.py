@@ -169,14 +169,15 @@ FROM per_seq GROUP BY day, kind
 def request_volume_by_day(requests: DataFrame) -> DataFrame:
     """Rows, distinct requests and bad requests per day of ``ts`` and kind.
 
-    Copies of a request share every column, so grouping by ``(day, kind, seq)`` first counts
-    copies and classifies each request once; the second grouping is over distinct requests.
+    Copies of a request share every column, so each row is classified on its own and grouping
+    by ``(day, kind, seq, ok)`` counts copies with keys only (a hash aggregate); the second
+    grouping is over distinct requests.
     """
-    per_request = requests.groupBy(F.to_date("ts").alias("day"), "kind", "seq").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("payload").alias("payload")
-    )
+    per_request = requests.groupBy(
+        F.to_date("ts").alias("day"), "kind", "seq", (request_outcome(F.col("kind"), F.col("payload")) == OK).alias("ok")
+    ).agg(F.count(F.lit(1)).alias("copies"))
     return per_request.groupBy("day", "kind").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(request_outcome(F.col("kind"), F.col("payload")) != OK).alias("bad"),
+        F.count_if(~F.col("ok")).alias("bad"),
     )
