@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wrenchwork.functions.frames import with_values
 from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, command_requests, field
 
 DELETED = "deleted"
@@ -158,7 +159,9 @@ def apply_deletions(tables: dict[str, DataFrame], outcomes: DataFrame) -> dict[s
             F.col("target_id").alias("staff_id"), F.lit(True).alias("_staff_gone")
         )
         jobs = remaining["jobs"]
-        remaining["jobs"] = jobs.join(gone_staff, "staff_id", "left").select(
-            *[F.when(F.col("_staff_gone").isNull(), F.col("staff_id")).alias("staff_id") if c == "staff_id" else F.col(c) for c in jobs.columns]
+        remaining["jobs"] = with_values(
+            jobs.join(gone_staff, "staff_id", "left"),
+            jobs.columns,
+            {"staff_id": F.when(F.col("_staff_gone").isNull(), F.col("staff_id"))},
         )
     return remaining

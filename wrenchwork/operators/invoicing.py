@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchwork.functions.frames import with_values
 from wrenchwork.functions.ids import derived_id, document_number, number_suffix
 from wrenchwork.functions.money import DEFAULT_TAX_RATE
 from wrenchwork.operators.numbering import number_rows
@@ -104,15 +105,13 @@ def generate_invoices(
         )
     )
     marks = accepted.select(F.col("job_id").alias("id"), F.col("day").alias("_day"))
-    new_jobs = jobs.join(marks, "id", "left").select(
-        *[
-            F.when(F.col("_day").isNotNull(), F.lit("invoiced")).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.coalesce(F.col("completed_at"), F.col("_day")).alias("completed_at")
-            if c == "completed_at"
-            else F.col(c)
-            for c in jobs.columns
-        ]
+    new_jobs = with_values(
+        jobs.join(marks, "id", "left"),
+        jobs.columns,
+        {
+            "status": F.when(F.col("_day").isNotNull(), F.lit("invoiced")).otherwise(F.col("status")),
+            "completed_at": F.coalesce(F.col("completed_at"), F.col("_day")),
+        },
     )
     return InvoiceRun(
         accepted=accepted.select("seq", "job_id", "day"),
@@ -141,17 +140,14 @@ def pay_invoices(invoices: DataFrame, requests: DataFrame) -> PaymentRun:
         .agg(F.max_by(F.struct(field("payment_method").alias("method"), F.col("day")), F.col("seq")).alias("_w"))
     )
     paid = F.col("_w").isNotNull()
-    table = invoices.join(winners, "id", "left").select(
-        *[
-            F.when(paid, F.lit(True)).otherwise(F.col("paid")).alias("paid")
-            if c == "paid"
-            else F.when(paid, F.col("_w.method")).otherwise(F.col("payment_method")).alias("payment_method")
-            if c == "payment_method"
-            else F.when(paid, F.col("_w.day")).otherwise(F.col("date_paid")).alias("date_paid")
-            if c == "date_paid"
-            else F.col(c)
-            for c in invoices.columns
-        ]
+    table = with_values(
+        invoices.join(winners, "id", "left"),
+        invoices.columns,
+        {
+            "paid": F.when(paid, F.lit(True)).otherwise(F.col("paid")),
+            "payment_method": F.when(paid, F.col("_w.method")).otherwise(F.col("payment_method")),
+            "date_paid": F.when(paid, F.col("_w.day")).otherwise(F.col("date_paid")),
+        },
     )
     return PaymentRun(table=table, rejects=refusals(checked, F.col("reason")))
 
@@ -184,13 +180,10 @@ def void_invoices(invoices: DataFrame, jobs: DataFrame, requests: DataFrame) ->
     gone = outcomes.filter(F.col("outcome") == "voided")
     remaining = invoices.join(gone.select(F.col("invoice_id").alias("id")), "id", "left_anti")
     reopened = gone.select(F.col("job_id").alias("id")).distinct().withColumn("_void", F.lit(True))
-    new_jobs = jobs.join(reopened, "id", "left").select(
-        *[
-            F.when(F.col("_void").isNotNull(), F.lit("completed")).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.col(c)
-            for c in jobs.columns
-        ]
+    new_jobs = with_values(
+        jobs.join(reopened, "id", "left"),
+        jobs.columns,
+        {"status": F.when(F.col("_void").isNotNull(), F.lit("completed")).otherwise(F.col("status"))},
     )
     return VoidRun(outcomes=outcomes, invoices=remaining, jobs=new_jobs)
 

@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wrenchwork.functions.frames import with_values
 from wrenchwork.functions.ids import derived_id
 from wrenchwork.operators.matching import MATCH_AMBIGUOUS, MATCH_NAME, MATCH_PART_NO, match_lines
 from wrenchwork.sources.requests import (
@@ -200,8 +201,20 @@ def final_balances(inventory: DataFrame, requests: DataFrame, receipts: DataFram
     """The inventory with balances after every adjustment and receipt, in seq order."""
     rows = _ledger_rows(inventory, requests, receipts).filter(F.col("qty_after").isNotNull())
     last = rows.groupBy(F.col("item_id").alias("id")).agg(F.max_by("qty_after", F.struct("seq", "receipt")).alias("_bal"))
-    return inventory.join(last, "id", "left").select(
-        *[F.coalesce(F.col("_bal"), F.col("qty")).cast("decimal(10,3)").alias("qty") if c == "qty" else F.col(c) for c in inventory.columns]
+    return with_values(
+        inventory.join(last, "id", "left"), inventory.columns, {"qty": F.coalesce("_bal", "qty").cast("decimal(10,3)")}
+    )
+
+
+def balances_after(inventory: DataFrame, movements: DataFrame) -> DataFrame:
+    """The inventory with each item's balance after its last movement."""
+    final = (
+        movements.filter(F.col("qty_after").isNotNull())
+        .groupBy(F.col("item_id").alias("id"))
+        .agg(F.max_by("qty_after", "seq").alias("_final"))
+    )
+    return with_values(
+        inventory.join(final, "id", "left"), inventory.columns, {"qty": F.coalesce("_final", "qty").cast("decimal(10,3)")}
     )
 
 
@@ -215,17 +228,7 @@ class StockRun:
 def apply_stock_movements(inventory: DataFrame, requests: DataFrame) -> StockRun:
     """Applies stock adjustments in seq order; returns outcomes, final inventory and refusals."""
     movements = stock_movements(inventory, requests)
-    final = (
-        movements.filter(F.col("qty_after").isNotNull())
-        .groupBy(F.col("item_id").alias("id"))
-        .agg(F.max_by("qty_after", "seq").alias("_final"))
-    )
-    new_inventory = inventory.join(final, "id", "left").select(
-        *[
-            F.coalesce(F.col("_final"), F.col("qty")).cast("decimal(10,3)").alias("qty") if c == "qty" else F.col(c)
-            for c in inventory.columns
-        ]
-    )
+    new_inventory = balances_after(inventory, movements)
     rejects = movements.filter(F.col("outcome") != APPLIED).select(
         "seq", F.lit("adjust_stock").alias("kind"), F.col("item_id").alias("target_id"), F.col("outcome").alias("reason")
     )
@@ -299,13 +302,10 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
     receipts = inventory.select("id", F.col("qty").alias("qty_before")).join(received, "id").select(
         "id", "qty_before", "qty_received", (F.col("qty_before") + F.col("qty_received")).cast("decimal(18,3)").alias("qty_after")
     )
-    new_inventory = inventory.join(received, "id", "left").select(
-        *[
-            (F.col("qty") + F.coalesce(F.col("qty_received"), F.lit(0))).cast("decimal(10,3)").alias("qty")
-            if c == "qty"
-            else F.col(c)
-            for c in inventory.columns
-        ]
+    new_inventory = with_values(
+        inventory.join(received, "id", "left"),
+        inventory.columns,
+        {"qty": (F.col("qty") + F.coalesce(F.col("qty_received"), F.lit(0))).cast("decimal(10,3)")},
     )
     item_structs = accepted_lines.groupBy("seq").agg(
         F.sort_array(
@@ -360,15 +360,10 @@ def pay_bills(purchase_bills: DataFrame, requests: DataFrame) -> TableRun:
         F.max_by("day", "seq").alias("_paid_on")
     )
     base = purchase_bills if "date_paid" in purchase_bills.columns else purchase_bills.withColumn("date_paid", F.lit(None).cast("date"))
-    table = base.join(winners, "id", "left").select(
-        *[
-            (F.col("paid") | F.col("_paid_on").isNotNull()).alias("paid")
-            if c == "paid"
-            else F.coalesce(F.col("_paid_on"), F.col("date_paid")).alias("date_paid")
-            if c == "date_paid"
-            else F.col(c)
-            for c in base.columns
-        ]
+    table = with_values(
+        base.join(winners, "id", "left"),
+        base.columns,
+        {"paid": F.col("paid") | F.col("_paid_on").isNotNull(), "date_paid": F.coalesce("_paid_on", "date_paid")},
     )
     return TableRun(table=table, rejects=refusals(checked, F.col("reason")))
 
@@ -422,20 +417,16 @@ def pay_fixed_costs(fixed_costs: DataFrame, requests: DataFrame) -> TableRun:
     new_due = F.when(one_time, F.lit(None).cast("date")).when(_months_step(freq).isNotNull() | (freq == "weekly"), rolled).otherwise(
         F.col("next_due_date")
     )
-    table = fixed_costs.join(per_cost, "id", "left").select(
-        *[
-            F.when(paid_any, F.lit(True)).otherwise(F.col("paid")).alias("paid")
-            if c == "paid"
-            else F.when(paid_any, F.col("_last")).otherwise(F.col("last_paid_date")).alias("last_paid_date")
-            if c == "last_paid_date"
-            else F.when(paid_any & one_time, F.lit(False)).otherwise(F.col("active")).alias("active")
-            if c == "active"
-            else F.when(paid_any, new_due).otherwise(F.col("next_due_date")).alias("next_due_date")
-            if c == "next_due_date"
-            else F.col(c)
-            for c in fixed_costs.columns
-        ]
-        + [paid_any.alias("_touched")]
+    table = with_values(
+        fixed_costs.join(per_cost, "id", "left"),
+        fixed_costs.columns,
+        {
+            "paid": F.when(paid_any, F.lit(True)).otherwise(F.col("paid")),
+            "last_paid_date": F.when(paid_any, F.col("_last")).otherwise(F.col("last_paid_date")),
+            "active": F.when(paid_any & one_time, F.lit(False)).otherwise(F.col("active")),
+            "next_due_date": F.when(paid_any, new_due).otherwise(F.col("next_due_date")),
+        },
+        paid_any.alias("_touched"),
     )
     return TableRun(table=table, rejects=refusals(checked, F.col("reason")))
 
@@ -447,9 +438,11 @@ def toggle_fixed_costs(fixed_costs: DataFrame, requests: DataFrame) -> TableRun:
         F.count(F.lit(1)).alias("toggles")
     )
     flip = F.coalesce(F.col("toggles") % 2 == 1, F.lit(False))
-    table = fixed_costs.join(counts, "id", "left").select(
-        *[F.when(flip, ~F.col("active")).otherwise(F.col("active")).alias("active") if c == "active" else F.col(c) for c in fixed_costs.columns]
-        + ["toggles"]
+    table = with_values(
+        fixed_costs.join(counts, "id", "left"),
+        fixed_costs.columns,
+        {"active": F.when(flip, ~F.col("active")).otherwise(F.col("active"))},
+        "toggles",
     )
     return TableRun(table=table, rejects=refusals(checked, F.col("reason")))
 

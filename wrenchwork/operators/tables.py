@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from wrenchwork.functions.frames import with_values
 from wrenchwork.functions.ids import derived_id, document_number, number_suffix
 from wrenchwork.operators.integrity import row_reasons
 from wrenchwork.operators.numbering import number_rows
@@ -134,13 +135,10 @@ def patch_rows(table: DataFrame, patches: DataFrame, name: str, key: str = "id")
             for f in editable
         ]
     )
-    out = table.join(winners.withColumnRenamed("id", key), key, "left").select(
-        *[
-            F.when(F.col(f"w_{c}").isNotNull(), F.col(f"w_{c}.v")).otherwise(F.col(c)).alias(c)
-            if f"w_{c}" in [f"w_{e.name}" for e in editable]
-            else F.col(c)
-            for c in table.columns
-        ]
+    out = with_values(
+        table.join(winners.withColumnRenamed("id", key), key, "left"),
+        table.columns,
+        {f.name: F.when(F.col(f"w_{f.name}").isNotNull(), F.col(f"w_{f.name}.v")).otherwise(F.col(f.name)) for f in editable},
     )
     return ChangeRun(table=out, rejects=checked.filter(F.col("reason").isNotNull()).select("seq", "id", "reason"))
 

@@ -174,19 +174,7 @@ def run_apply_stock_movements(spark: SparkSession, tables_dir: str, out_dir: str
     t = Tables(spark, tables_dir)
     out = _out(spark, "apply_stock_movements", out_dir)
     movements = _write_read(spark, stk.stock_movements(t["inventory"], t["requests"]), out, "movements")
-    final = (
-        movements.filter(F.col("qty_after").isNotNull())
-        .groupBy(F.col("item_id").alias("id"))
-        .agg(F.max_by("qty_after", "seq").alias("_final"))
-    )
-    inventory = t["inventory"]
-    write_table(
-        inventory.join(final, "id", "left").select(
-            *[F.coalesce("_final", "qty").cast("decimal(10,3)").alias("qty") if c == "qty" else F.col(c) for c in inventory.columns]
-        ),
-        out,
-        "inventory",
-    )
+    write_table(stk.balances_after(t["inventory"], movements), out, "inventory")
     write_table(movements.filter(F.col("outcome") != stk.APPLIED), out, "rejects")
     return movements.select("seq", "item_id", "outcome", "qty_after")
 

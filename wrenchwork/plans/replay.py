@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wrenchwork.functions.frames import with_values
 from wrenchwork.operators import estimates as est
 from wrenchwork.operators import invoicing as inv
 from wrenchwork.operators import job_updates as upd
@@ -100,15 +101,10 @@ def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str |
         F.max_by("status", "seq").alias("_status"),
         F.min_by("day", F.when(F.col("status").isin(*TERMINAL_STATUSES), F.col("seq"))).alias("_done"),
     )
-    final_jobs = jobs.join(last, "id", "left").select(
-        *[
-            F.coalesce("_status", "status").alias("status")
-            if c == "status"
-            else F.coalesce("completed_at", "_done").alias("completed_at")
-            if c == "completed_at"
-            else F.col(c)
-            for c in jobs.columns
-        ]
+    final_jobs = with_values(
+        jobs.join(last, "id", "left"),
+        jobs.columns,
+        {"status": F.coalesce("_status", "status"), "completed_at": F.coalesce("completed_at", "_done")},
     )
 
     # bills and recurring costs

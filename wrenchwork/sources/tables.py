@@ -56,10 +56,17 @@ class Tables:
         return {n: self[n] for n in names}
 
 
-def write_table(df: DataFrame, location: str, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write a table, replacing any earlier output at that path; returns the path."""
+def write_table(
+    df: DataFrame,
+    location: str,
+    name: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    mode: str = "overwrite",
+) -> str:
+    """Write a table (by default replacing any earlier output at that path); returns the path."""
     path = table_path(location, name, fmt)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
