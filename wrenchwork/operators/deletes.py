@@ -51,7 +51,12 @@ DELETABLE = tuple(t for level in LEVELS for t in level)
 @dataclass
 class DeleteRun:
     outcomes: DataFrame
-    tables: dict[str, DataFrame]
+    source: dict[str, DataFrame]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The remaining tables; built on demand, as callers usually store ``outcomes`` first."""
+        return apply_deletions(self.source, self.outcomes)
 
 
 def _born(df: DataFrame) -> Column:
@@ -135,7 +140,7 @@ def delete_records(tables: dict[str, DataFrame], requests: DataFrame) -> DeleteR
         F.when(F.col("bad"), F.lit(BAD_PAYLOAD)).otherwise(F.lit(UNSUPPORTED)).alias("outcome"),
     )
     outcomes = decided.unionByName(missing_tables).unionByName(other)
-    return DeleteRun(outcomes=outcomes, tables=apply_deletions(tables, outcomes))
+    return DeleteRun(outcomes=outcomes, source=tables)
 
 
 def apply_deletions(tables: dict[str, DataFrame], outcomes: DataFrame) -> dict[str, DataFrame]:
