@@ -22,7 +22,7 @@ def _split_log(spark, small_dir, scratch_dir, parts: int = 4) -> list[str]:
         if i == parts - 1:
             chunk = chunk.unionByName(requests.filter(F.col("seq") < bounds[0] + 200))
         path = f"{scratch_dir}/staged/part{i}"
-        chunk.coalesce(1).sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
+        chunk.coalesce(1).sortWithinPartitions("seq").write.parquet(path)
         paths.append(path)
     return paths
 

@@ -1,8 +1,9 @@
 """Runnable jobs that apply the request log to the stored tables.
 
 Each job reads the tables and the log from ``tables_dir``, applies one kind of command, writes
-the changed tables and the refused requests beneath ``out_dir`` (by default the job's folder
-under the cluster's shared checkpoint folder; a rerun replaces it), and returns the result
+the changed tables and the refused requests into a new run folder beneath ``out_dir`` (by
+default the job's folder under the cluster's shared checkpoint folder; a rerun writes a new run
+folder and never removes an earlier one), and returns the result
 read back from what it wrote, so the returned frame does not recompute the job and its
 lineage is cut at a durable copy.
 """
@@ -23,7 +24,7 @@ from wrenchwork.sources.tables import Tables, write_table
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or output_dir(spark, name)
+    return output_dir(spark, name, out_dir)
 
 
 def _write_read(spark: SparkSession, df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -25,10 +25,11 @@ def run_load_workshop_tables(
     """Reads the twelve raw tables with their declared schemas and writes them as typed tables.
 
     Invoices get their legacy tax defaults. Invoices and expenses are partitioned by month, so
-    report filters on a date prune whole folders when they also filter the month. A rerun
-    replaces the output. Returns the row count written per table, read back from the output.
+    report filters on a date prune whole folders when they also filter the month. Each run
+    writes a complete new run folder beneath ``out_dir`` (the latest run is the current set of
+    tables; nothing earlier is removed). Returns the row count written per table, read back.
     """
-    out = out_dir or output_dir(spark, "workshop_tables")
+    out = output_dir(spark, "workshop_tables", out_dir)
     counts = []
     for name in TABLE_NAMES:
         df = read_table(spark, tables_dir, name, fmt)
@@ -50,7 +51,7 @@ def run_conform_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_validate_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes each table's valid rows and a quarantine of failing rows with their reasons."""
     t = Tables(spark, tables_dir)
-    out = out_dir or output_dir(spark, "validate_rows")
+    out = output_dir(spark, "validate_rows", out_dir)
     for name in CHECKED_TABLES:
         checked = chk.validate_table(t[name], name)
         write_table(checked.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/valid", name)
@@ -76,7 +77,7 @@ def run_resolve_request_targets(spark: SparkSession, tables_dir: str) -> DataFra
 def run_split_request_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one header row per estimate or bill document and returns their line rows."""
     requests = Tables(spark, tables_dir)["requests"]
-    out = out_dir or output_dir(spark, "split_request_documents")
+    out = output_dir(spark, "split_request_documents", out_dir)
     write_table(document_headers(requests), out, "document_headers")
     path = write_table(document_lines(requests), out, "document_lines")
     return spark.read.parquet(path)

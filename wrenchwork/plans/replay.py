@@ -48,7 +48,7 @@ def _status_events(checked_updates: DataFrame, invoiced: DataFrame, voided: Data
 def run_delete_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Applies delete requests to the stored tables and the estimates of the log; writes what remains."""
     t = Tables(spark, tables_dir)
-    out = out_dir or output_dir(spark, "delete_records")
+    out = output_dir(spark, "delete_records", out_dir)
     created = est.create_estimates(t["customers"], t["vehicles"], t["staff"], t["requests"]).estimates
     revised = est.revise_estimates(created, t["requests"]).estimates
     estimates = spark.read.parquet(write_table(revised, f"{out}/_stage", "estimates"))
@@ -62,7 +62,7 @@ def run_delete_records(spark: SparkSession, tables_dir: str, out_dir: str | None
 def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replays the log and writes the end state of every table; returns the row count per table."""
     t = Tables(spark, tables_dir)
-    out = out_dir or output_dir(spark, "replay_request_log")
+    out = output_dir(spark, "replay_request_log", out_dir)
     requests = t["requests"]
 
     def durable(df: DataFrame, name: str) -> DataFrame:

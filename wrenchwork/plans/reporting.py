@@ -42,7 +42,7 @@ def run_tax_report(
     """
     month_bounds(year, month)
     t = Tables(spark, tables_dir)
-    out = out_dir or output_dir(spark, f"tax_report/{year:04d}-{month:02d}")
+    out = output_dir(spark, f"tax_report/{year:04d}-{month:02d}", out_dir)
     write_table(rpt.vat_invoice_register(t["invoices"], year, month), out, "vat_invoice_register")
     write_table(rpt.expense_breakdown(t["expenses"], year, month), out, "expense_breakdown")
     return rpt.vat_return(t["invoices"], t["expenses"], year, month)
@@ -109,7 +109,7 @@ def run_reorder_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_inventory_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stock summary with the reorder count; writes the low-stock and reorder lists."""
     inventory = Tables(spark, tables_dir)["inventory"]
-    out = out_dir or output_dir(spark, "inventory_report")
+    out = output_dir(spark, "inventory_report", out_dir)
     write_table(rpt.low_stock(inventory), out, "low_stock")
     write_table(rpt.reorder_list(inventory), out, "reorder_list")
     reorder = rpt.reorder_list(inventory).agg(F.count(F.lit(1)).alias("reorder_count"))

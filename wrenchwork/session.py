@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,32 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """The output folder of a job beneath the shared folder; a rerun replaces its contents."""
+def new_run_id() -> str:
+    """A sortable, unique name for one run of a job: ``run-<UTC time>-<random>``."""
+    return time.strftime("run-%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A fresh folder for one run of a job, beneath ``out_dir`` or the job's shared folder.
+
+    Nothing is ever overwritten or removed: a rerun writes a complete new run folder beside the
+    earlier ones, and the latest run (``latest_run``) is the current output.
+    """
+    base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/{job}"
+    return f"{base}/{new_run_id()}"
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A stable folder for a long-running job (a stream's checkpoint and sink), resumed on restart."""
     return f"{shared_dir(spark)}/{job}"
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest run folder beneath ``base``, or None when no run has finished writing there."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("run-"))
+    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None

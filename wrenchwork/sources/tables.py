@@ -62,9 +62,13 @@ def write_table(
     name: str,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> str:
-    """Write a table (by default replacing any earlier output at that path); returns the path."""
+    """Write a table to a new path and return the path.
+
+    By default an existing path is an error rather than replaced, so a job never removes files
+    it did not make; jobs write into a fresh run folder (``session.output_dir``).
+    """
     path = table_path(location, name, fmt)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:

@@ -6,8 +6,9 @@ newest row when it arrives, so it is never behind the watermark, while a copy is
 by the deduplication state or, once the watermark has passed it, dropped as late. The state
 therefore holds only the last ``dedupe_window`` sequence numbers, not every seq ever seen.
 
-Each micro-batch is written by ``foreachBatch`` into its own folder, overwritten if the batch is
-replayed after a failure, so a restart from the checkpoint neither loses nor repeats a row.
+Output goes to Spark's parquet file sink, whose metadata log makes each micro-batch commit
+exactly once, so a restart from the checkpoint neither loses nor repeats a row and nothing is
+ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wrenchwork.schemas import SCHEMAS
-from wrenchwork.session import output_dir
+from wrenchwork.session import job_dir
 from wrenchwork.sources.requests import OK, request_outcome
 
 # How many sequence numbers back a redelivered copy is still matched against state.
@@ -53,8 +54,8 @@ def ingest_stream(stream: DataFrame, dedupe_window: int = DEFAULT_DEDUPE_WINDOW)
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A job folder per source, so two sources never share a checkpoint."""
-    return output_dir(spark, f"{job}/{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+    """A stable job folder per source (checkpoint and sink), so two sources never share one."""
+    return job_dir(spark, f"{job}/{hashlib.sha1(source.encode()).hexdigest()[:12]}")
 
 
 def start_requests_ingest(
@@ -65,31 +66,33 @@ def start_requests_ingest(
     available_now: bool = True,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Starts the ingestion stream: accepted requests and a quarantine, one folder per batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.filter(F.col("outcome") == OK).drop("outcome").write.mode("overwrite").parquet(
-            f"{out_dir}/accepted/batch={batch_id}"
-        )
-        batch.filter(F.col("outcome") != OK).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        batch.select("seq", "ts", "kind", "target_id", "outcome").write.mode("overwrite").parquet(
-            f"{out_dir}/outcomes/batch={batch_id}"
-        )
-        batch.unpersist()
+    """Starts the ingestion stream into ``out_dir/requests``, partitioned by outcome.
 
+    The parquet file sink commits each micro-batch in its metadata log, so a batch replayed after
+    a failure is not written twice and readers see only committed files: accepted requests are
+    the ``outcome=ok`` partition, the quarantine the other outcomes.
+    """
     writer = (
         ingest_stream(read_request_stream(spark, source, max_files_per_trigger))
-        .writeStream.foreachBatch(write_batch)
+        .select("seq", "ts", "kind", "target_id", "payload", "outcome")
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", f"{out_dir}/requests")
         .option("checkpointLocation", checkpoint_dir or f"{out_dir}/_checkpoint")
+        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Everything the stream has written so far, one row per seq."""
-    return spark.read.parquet(f"{out_dir}/outcomes").select("seq", "ts", "kind", "target_id", "outcome")
+    """Everything the stream has committed so far, one row per seq."""
+    return spark.read.parquet(f"{out_dir}/requests").select("seq", "ts", "kind", "target_id", "outcome")
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Committed requests refused at ingestion, with their outcome as the reason."""
+    return spark.read.parquet(f"{out_dir}/requests").filter(F.col("outcome") != OK)
 
 
 def run_stream_requests_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

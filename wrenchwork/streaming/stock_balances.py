@@ -22,7 +22,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wrenchwork.schemas import MOVEMENT_TYPES
 from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, field, number, with_doc, is_object
-from wrenchwork.sources.tables import read_table
+from wrenchwork.session import output_dir
+from wrenchwork.sources.tables import read_table, write_table
 from wrenchwork.streaming.requests_ingest import read_request_stream, stream_folder
 
 # Ship the state function to Python workers by value.
@@ -114,24 +115,17 @@ def start_stock_ledger(
     available_now: bool = True,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Starts the ledger: movement outcomes and the changed balances, one folder per batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/movements/batch={batch_id}")
-        (
-            batch.filter(F.col("qty_after").isNotNull())
-            .groupBy("item_id")
-            .agg(F.max_by("qty_after", "seq").alias("qty"), F.max("seq").alias("last_seq"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/balances/batch={batch_id}")
-        )
-        batch.unpersist()
+    """Starts the ledger: every movement's outcome and balance into ``out_dir/movements``.
 
+    The parquet file sink commits each micro-batch exactly once; the state store keeps the
+    balances, both under the checkpoint.
+    """
     writer = (
         ledger_stream(read_request_stream(spark, source, max_files_per_trigger), inventory)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/movements")
         .option("checkpointLocation", checkpoint_dir or f"{out_dir}/_checkpoint")
+        .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -142,18 +136,21 @@ def ledger_movements(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest balance of every item that has moved, across all batches written so far."""
+    """The latest balance of every item that has moved, from the movements committed so far."""
     return (
-        spark.read.parquet(f"{out_dir}/balances")
+        ledger_movements(spark, out_dir)
+        .filter(F.col("qty_after").isNotNull())
         .groupBy("item_id")
-        .agg(F.max_by("qty", "last_seq").alias("qty"), F.max("last_seq").alias("last_seq"))
+        .agg(F.max_by("qty_after", "seq").alias("qty"), F.max("seq").alias("last_seq"))
     )
 
 
 def run_stream_stock_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the ledger over the request log until it has caught up, then returns every outcome."""
+    """Runs the ledger over the request log until it has caught up, writes the current balance
+    per item into a new run folder, and returns every movement's outcome."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
     out = stream_folder(spark, "stream_stock_balances", source)
     query = start_stock_ledger(spark, source, read_table(spark, tables_dir, "inventory"), out)
     query.awaitTermination()
+    write_table(current_balances(spark, out), output_dir(spark, "stock_balances"), "balances")
     return ledger_movements(spark, out)
