@@ -43,6 +43,7 @@ def test_append_rows_fills_defaults_and_refuses_bad_rows(spark):
 
 
 def test_patch_rows_last_write_per_field(spark):
+    # made-up customer and patches for the test
     table = _customers(spark, [("c1", "Ann", "1", "a@x", None, "n", "individual", None, TS)])
     patches = spark.createDataFrame(
         [(1, "c1", '{"name": "Anne", "phone": "2"}'), (2, "c1", '{"phone": null}'), (3, "c1", '{"notes": "later"}'),

@@ -69,7 +69,7 @@ def delete_records(tables: dict[str, DataFrame], requests: DataFrame) -> DeleteR
 
     ``tables`` holds the stored tables and, optionally, ``estimates``. Outcome: ``deleted``,
     ``not_found`` (no such row, or deleted earlier), ``blocked``, ``bad_payload`` or
-    ``unsupported_table``. All tables are decided together, one round per level of LEVELS.
+    ``unsupported_table``. All tables are decided together, one pass per level of LEVELS.
     """
     reqs = command_requests(requests, "delete_record").select("seq", "target_id", "bad", field("table").alias("table_name"))
     present = [t for t in DELETABLE if t in tables]
