@@ -171,7 +171,8 @@ def _ledger_rows(
                 F.col("qty").cast("decimal(18,3)").alias("qty"), F.lit(True).alias("_receipt"),
             )
         )
-    opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.first("qty").alias("opening"))
+    # a repeated item id (invalid data) opens with its latest-created row, the same on every retry
+    opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.max_by("qty", F.struct("created_at", "qty")).alias("opening"))
     checked = moves.join(opening, "item_id", "left").withColumn(
         "pre",
         F.when(F.col("opening").isNull(), F.lit(NOT_FOUND))

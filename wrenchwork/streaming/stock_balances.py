@@ -84,7 +84,8 @@ def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
         field("type").alias("mtype"),
         number("qty", 18, 3).alias("qty"),
     )
-    opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.first("qty").alias("opening"))
+    # a repeated item id (invalid data) opens with its latest-created row, the same on every retry
+    opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.max_by("qty", F.struct("created_at", "qty")).alias("opening"))
     checked = moves.join(opening, "item_id", "left").select(
         "seq",
         "item_id",
