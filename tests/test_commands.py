@@ -55,7 +55,7 @@ def test_stock_fold_does_not_depend_on_partitioning(spark, small_dir):
 def test_stock_fold_on_made_up_segments(spark):
     # made-up item and movements: sets split the history, a refused removal keeps the balance
     inventory = spark.createDataFrame([("i1", "decimal", 2)], "id string, name string, qty int").selectExpr(
-        "id", "CAST(qty AS DECIMAL(10,3)) AS qty"
+        "id", "CAST(qty AS DECIMAL(10,3)) AS qty", "TIMESTAMP_NTZ '2023-01-01 00:00:00' AS created_at"
     )
     rows = [
         (1, "i1", '{"type": "remove", "qty": 3}'),
