@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wrenchwork.functions.dates import as_date, month_of
 from wrenchwork.functions.money import items_value, money_sum
 from wrenchwork.functions.text import blank
-from wrenchwork.operators.pricing import job_totals
+from wrenchwork.operators.pricing import JOB_TOTALS_SQL, job_totals
 
 
 def daily_revenue(invoices: DataFrame) -> DataFrame:
@@ -331,3 +331,12 @@ SELECT CASE WHEN category IS NULL OR category = '' THEN 'Uncategorized' ELSE cat
        COUNT(*) FILTER (WHERE qty <= reorder_qty) AS low_stock
 FROM inventory GROUP BY 1
 """
+
+
+INVOICE_REPRICE_DRIFT_SQL = (
+    "WITH t AS ("
+    + JOB_TOTALS_SQL
+    + ") SELECT i.id, i.job_id, i.subtotal AS stored_subtotal, t.subtotal AS current_subtotal,"
+    " CAST(t.subtotal - i.subtotal AS DECIMAL(11,2)) AS difference"
+    " FROM invoices i JOIN t ON t.id = i.job_id WHERE t.subtotal <> i.subtotal"
+)
