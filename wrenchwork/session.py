@@ -27,25 +27,38 @@ def build_session(master: str | None = None, app_name: str = "wrenchwork", **con
     return builder.getOrCreate()
 
 
+# Scratch folders chosen for single-machine sessions that name no checkpoint folder.
+_LOCAL_SCRATCH: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
     Jobs write intermediate tables and report outputs beneath it, so executors on any node
-    can read them back after a failure. It must be set (``spark.checkpoint.dir``).
+    can read them back after a failure. On a cluster it must be set (``spark.checkpoint.dir``);
+    a single-machine session without one gets a fresh scratch folder, since its only executor
+    shares the machine.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    base = conf_dir or ctx_dir
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        # a single-machine session: a fresh scratch folder is shared by its only executor
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        ctx_dir = spark.sparkContext.getCheckpointDir()
-    if not conf_dir and ctx_dir:
+    if conf_dir:
+        return conf_dir.rstrip("/")
+    try:
+        ctx = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        ctx = None
+    ctx_dir = ctx.getCheckpointDir() if ctx is not None else None
+    if ctx_dir:
         # the context adds a random subfolder; keep our outputs beside it
-        base = ctx_dir.rsplit("/", 1)[0]
-    return base.rstrip("/")
+        return ctx_dir.rstrip("/").rsplit("/", 1)[0]
+    master = ctx.master if ctx is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    key = id(spark)
+    if key not in _LOCAL_SCRATCH:
+        _LOCAL_SCRATCH[key] = tempfile.mkdtemp(prefix="run-")
+        if ctx is not None:
+            ctx.setCheckpointDir(f"{_LOCAL_SCRATCH[key]}/checkpoints")
+    return _LOCAL_SCRATCH[key]
 
 
 def new_run_id() -> str:
