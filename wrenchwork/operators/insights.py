@@ -16,6 +16,7 @@ from wrenchwork.functions.dates import as_date, month_of
 from wrenchwork.functions.money import items_value, money_sum
 from wrenchwork.functions.text import blank
 from wrenchwork.operators.pricing import JOB_TOTALS_SQL, job_totals
+from wrenchwork.schemas import OPEN_STATUSES
 
 
 def daily_revenue(invoices: DataFrame) -> DataFrame:
@@ -340,3 +341,31 @@ INVOICE_REPRICE_DRIFT_SQL = (
     " CAST(t.subtotal - i.subtotal AS DECIMAL(11,2)) AS difference"
     " FROM invoices i JOIN t ON t.id = i.job_id WHERE t.subtotal <> i.subtotal"
 )
+
+
+def technician_workload(jobs: DataFrame, staff: DataFrame) -> DataFrame:
+    """Open jobs per assigned staff member and status, with the oldest check-in, to balance the floor.
+
+    Only the five open statuses count; jobs without a known technician are grouped under a null
+    staff id so unassigned work stays visible.
+    """
+    names = staff.groupBy(F.col("id").alias("staff_id")).agg(F.min("name").alias("technician"))
+    open_jobs = jobs.filter(F.col("status").isin(*OPEN_STATUSES)).join(names, "staff_id", "left").withColumn(
+        "staff_id", F.when(F.col("technician").isNotNull(), F.col("staff_id"))
+    )
+    return open_jobs.groupBy("staff_id", "technician", "status").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.min("date_in").alias("oldest_date_in"),
+        F.count_if(F.col("priority") == "urgent").alias("urgent"),
+    )
+
+
+TECHNICIAN_WORKLOAD_SQL = """
+WITH s AS (SELECT id, min(name) AS technician FROM staff GROUP BY id),
+j AS (SELECT CASE WHEN s.id IS NOT NULL THEN j.staff_id END AS staff_id, s.technician, j.status, j.date_in, j.priority
+      FROM jobs j LEFT JOIN s ON s.id = j.staff_id
+      WHERE j.status IN ('pending', 'inprogress', 'waitingparts', 'qc', 'ready'))
+SELECT staff_id, technician, status, COUNT(*) AS jobs, min(date_in) AS oldest_date_in,
+       COUNT(*) FILTER (WHERE priority = 'urgent') AS urgent
+FROM j GROUP BY staff_id, technician, status
+"""

@@ -160,3 +160,8 @@ def run_aged_receivables(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 def run_stock_value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ins.stock_value_by_category(Tables(spark, tables_dir)["inventory"])
+
+
+def run_technician_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ins.technician_workload(t["jobs"], t["staff"])
