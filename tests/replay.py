@@ -203,3 +203,100 @@ def deletes(requests: pd.DataFrame, tables: dict[str, pd.DataFrame]) -> dict:
             rows[table].discard(r.target_id)
             out[r.seq] = "deleted"
     return out
+
+
+def document_lines(requests: pd.DataFrame) -> set:
+    """(doc_id, doc_kind, line_kind, position, description, department, part_no, qty, rate) of every line."""
+    out = set()
+    kinds = {"create_estimate": "estimate", "receive_bill": "bill"}
+    for kind, doc_kind in kinds.items():
+        for r in distinct(requests, kind).itertuples():
+            p = payload(r.payload)
+            if p is None:
+                continue
+            for key, line_kind in (("services", "service"), ("parts", "part"), ("items", "item")):
+                lst = p.get(key)
+                if not isinstance(lst, list):
+                    continue
+                for pos, x in enumerate(lst):
+                    if not isinstance(x, dict):
+                        continue
+                    desc = x.get("part_name") if key == "items" else x.get("description")
+                    rate = number(x.get("cost_price") if key == "items" else x.get("rate"), "0.01")
+                    qty = None if key == "services" else number(x.get("qty"), "0.001")
+                    dept = x.get("department") if key == "services" else None
+                    part_no = None if key == "services" else x.get("part_no")
+                    out.add((r.target_id, doc_kind, line_kind, pos, desc, dept, part_no, qty, rate))
+    return out
+
+
+def estimate_totals(requests: pd.DataFrame, customers, vehicles, staff) -> dict:
+    """id -> [(est_num, subtotal, tax, grand)] for accepted create_estimate documents, in seq order."""
+    from decimal import ROUND_HALF_EVEN
+
+    cust, veh, st = set(customers.id), set(vehicles.id), set(staff.id)
+    out, n, seen = {}, 0, set()
+    for r in distinct(requests, "create_estimate").itertuples():
+        p = payload(r.payload)
+        if p is None:
+            continue
+        try:
+            issued = dt.date.fromisoformat(p.get("date_issued")) if isinstance(p.get("date_issued"), str) else None
+        except ValueError:
+            issued = None
+        staff_id = p.get("staff_id") or None
+        if issued is None or p.get("customer_id") not in cust or p.get("vehicle_id") not in veh:
+            continue
+        if staff_id is not None and staff_id not in st:
+            continue
+        target = r.target_id if isinstance(r.target_id, str) else None
+        if target is not None and target in seen:
+            continue  # a second create for one id; a missing id never clashes
+        seen.add(target)
+        n += 1
+        raw = sum((number(s["rate"], "0.01") for s in p.get("services") or []), Decimal(0))
+        raw += sum((number(x["qty"], "0.001") * number(x["rate"], "0.01") for x in p.get("parts") or []), Decimal(0))
+        raw -= number(p.get("discount") or 0, "0.01")
+        raw = max(raw, Decimal(0))
+        sub = raw.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        tax = (raw * Decimal("0.05")).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+        out.setdefault(target, []).append((f"EST-{n:05d}", sub, tax, sub + tax))
+    return out
+
+
+def receipts(requests: pd.DataFrame, inventory: pd.DataFrame) -> dict:
+    """item id -> quantity received on accepted bills (a bill with an ambiguous line is refused)."""
+    by_part, by_name = {}, {}
+    for r in inventory.itertuples():
+        if isinstance(r.part_no, str) and r.part_no != "":
+            by_part.setdefault(r.part_no.lower(), []).append(r.id)
+        if isinstance(r.name, str) and r.name != "":
+            by_name.setdefault(r.name.lower(), []).append(r.id)
+    out: dict = {}
+    for r in distinct(requests, "receive_bill").itertuples():
+        p = payload(r.payload)
+        if p is None or not isinstance(p.get("bill_date"), str):
+            continue
+        try:
+            dt.date.fromisoformat(p["bill_date"])
+        except ValueError:
+            continue
+        items = p.get("items") or []
+        if not isinstance(items, list):
+            continue
+        matched, ambiguous = [], False
+        for x in items:
+            if not isinstance(x, dict):
+                continue
+            part_no, name = x.get("part_no"), x.get("part_name")
+            cands = by_part.get(part_no.lower(), []) if isinstance(part_no, str) and part_no else []
+            if not cands:
+                cands = by_name.get(name.lower(), []) if isinstance(name, str) and name else []
+            if len(cands) > 1:
+                ambiguous = True
+            elif len(cands) == 1:
+                matched.append((cands[0], number(x.get("qty"), "0.001")))
+        if not ambiguous:
+            for item, qty in matched:
+                out[item] = out.get(item, Decimal(0)) + qty
+    return out

@@ -166,3 +166,60 @@ def test_deletes_match_replay(spark, data_dir):
     run = delete_records(t.get_many(names), t["requests"])
     got = {r.seq: r.outcome for r in run.outcomes.collect()}
     assert got == want
+
+
+def test_document_lines_match_replay(spark, data_dir):
+    from wrenchwork.sources.documents import document_lines
+
+    want = replay.document_lines(_pd(data_dir, "requests"))
+    got = {tuple(r) for r in document_lines(Tables(spark, data_dir)["requests"]).collect()}
+    assert got == want
+
+
+def test_estimate_prices_match_replay(spark, data_dir):
+    want = replay.estimate_totals(
+        _pd(data_dir, "requests"), _pd(data_dir, "customers"), _pd(data_dir, "vehicles"), _pd(data_dir, "staff")
+    )
+    t = Tables(spark, data_dir)
+    rows = est.create_estimates(t["customers"], t["vehicles"], t["staff"], t["requests"]).estimates.orderBy("create_seq").collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r.id, []).append((r.est_num, r.subtotal, r.tax_amount, r.grand_total))
+    assert got == want
+
+
+def test_request_targets_match_lookup(spark, data_dir):
+    from wrenchwork.plans.maintenance import run_resolve_request_targets
+
+    requests = _pd(data_dir, "requests").drop_duplicates("seq")
+    tables = {n: set(_pd(data_dir, n).id) for n in ("inventory", "fixed_costs", "jobs", "invoices", "purchase_bills", "customers", "vehicles", "staff", "expenses")}
+    created = requests[requests.kind == "create_estimate"].groupby("target_id").seq.min().to_dict()
+    kinds = {
+        "adjust_stock": "inventory", "update_job": "jobs", "invoice_job": "jobs", "pay_invoice": "invoices",
+        "void_invoice": "invoices", "pay_bill": "purchase_bills", "pay_fixed_cost": "fixed_costs",
+        "toggle_fixed_cost": "fixed_costs", "revise_estimate": "estimates", "convert_estimate": "estimates",
+    }
+    want = {}
+    for r in requests.itertuples():
+        if r.kind in ("create_estimate", "receive_bill"):
+            continue
+        if r.kind == "delete_record":
+            p = replay.payload(r.payload)
+            table = p.get("table") if p is not None and isinstance(p.get("table"), str) else None
+        else:
+            table = kinds.get(r.kind)
+        target = _na(r.target_id)
+        if table == "estimates":
+            found = target in created and created[target] < r.seq
+        else:
+            found = table in tables and target in tables[table]
+        want[r.seq] = (r.kind, target, table, bool(found))
+    got = {r.seq: (r.kind, r.target_id, r.target_table, r.found) for r in run_resolve_request_targets(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_receipts_match_replay(spark, data_dir):
+    want = replay.receipts(_pd(data_dir, "requests"), _pd(data_dir, "inventory"))
+    t = Tables(spark, data_dir)
+    got = {r.id: r.qty_received for r in stk.receive_bills(t["inventory"], t["requests"]).receipts.collect()}
+    assert got == want
