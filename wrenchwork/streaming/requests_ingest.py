@@ -25,6 +25,8 @@ from wrenchwork.sources.requests import OK, request_outcome
 
 # How many sequence numbers back a redelivered copy is still matched against state.
 DEFAULT_DEDUPE_WINDOW = 1_000_000
+# Files per micro-batch when a job catches up with a backlog (larger batches, fewer commits).
+CATCH_UP_FILES_PER_TRIGGER = 64
 
 
 def read_request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -99,6 +101,6 @@ def run_stream_requests_ingest(spark: SparkSession, tables_dir: str) -> DataFram
     """Runs ingestion over the request log until it has caught up, then returns its output."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
     out = stream_folder(spark, "stream_requests_ingest", source)
-    query = start_requests_ingest(spark, source, out)
+    query = start_requests_ingest(spark, source, out, max_files_per_trigger=CATCH_UP_FILES_PER_TRIGGER)
     query.awaitTermination()
     return ingested(spark, out)

@@ -24,7 +24,7 @@ from wrenchwork.schemas import MOVEMENT_TYPES
 from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, field, number, with_doc, is_object
 from wrenchwork.session import output_dir
 from wrenchwork.sources.tables import read_table, write_table
-from wrenchwork.streaming.requests_ingest import read_request_stream, stream_folder
+from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, read_request_stream, stream_folder
 
 # Ship the state function to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -151,7 +151,9 @@ def run_stream_stock_balances(spark: SparkSession, tables_dir: str) -> DataFrame
     per item into a new run folder, and returns every movement's outcome."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
     out = stream_folder(spark, "stream_stock_balances", source)
-    query = start_stock_ledger(spark, source, read_table(spark, tables_dir, "inventory"), out)
+    query = start_stock_ledger(
+        spark, source, read_table(spark, tables_dir, "inventory"), out, max_files_per_trigger=CATCH_UP_FILES_PER_TRIGGER
+    )
     query.awaitTermination()
     write_table(current_balances(spark, out), output_dir(spark, "stock_balances"), "balances")
     return ledger_movements(spark, out)
