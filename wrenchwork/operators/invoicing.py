@@ -33,6 +33,7 @@ ALREADY_INVOICED = "already_invoiced"
 
 @dataclass
 class InvoiceRun:
+    decided: DataFrame
     accepted: DataFrame
     new_invoices: DataFrame
     invoices: DataFrame
@@ -114,6 +115,7 @@ def generate_invoices(
         },
     )
     return InvoiceRun(
+        decided=decided,
         accepted=accepted.select("seq", "job_id", "day"),
         new_invoices=new_invoices,
         invoices=invoices.unionByName(new_invoices),

@@ -261,6 +261,7 @@ BILL_ITEMS = "array<struct<part_name:string,part_no:string,qty:decimal(38,10),co
 
 @dataclass
 class ReceiptRun:
+    lines: DataFrame
     receipts: DataFrame
     stock_in: DataFrame
     bills: DataFrame
@@ -340,7 +341,7 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
     stock_in = accepted_lines.filter(F.col("match").isin(MATCH_PART_NO, MATCH_NAME)).join(
         reqs.select("seq", "day"), "seq"
     ).select("seq", "item_id", "day", "qty")
-    return ReceiptRun(receipts=receipts, stock_in=stock_in, bills=bills, inventory=new_inventory, rejects=refusals(decided, F.col("reason")))
+    return ReceiptRun(lines=matched, receipts=receipts, stock_in=stock_in, bills=bills, inventory=new_inventory, rejects=refusals(decided, F.col("reason")))
 
 
 @dataclass

@@ -80,10 +80,12 @@ def run_generate_invoices(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = Tables(spark, tables_dir)
     out = _out(spark, "generate_invoices", out_dir)
     result = inv.generate_invoices(t["jobs"], t["job_services"], t["job_parts"], t["invoices"], t["requests"])
+    decided = result.decided.persist()  # feeds the new invoices, the job updates and the refusals
     new = _write_read(spark, result.new_invoices, out, "new_invoices")
     write_table(t["invoices"].unionByName(new).withColumn("month", F.date_format("date_issued", "yyyy-MM")), out, "invoices", ["month"])
     write_table(result.jobs, out, "jobs")
     write_table(result.rejects, out, "rejects")
+    decided.unpersist()
     return new.select(
         "job_id", "customer_id", "vehicle_id", "inv_num", "date_issued", "subtotal", "tax_rate", "tax_amount",
         "grand_total", "paid",
@@ -189,10 +191,12 @@ def run_receive_bills(spark: SparkSession, tables_dir: str, out_dir: str | None
     t = Tables(spark, tables_dir)
     out = _out(spark, "receive_bills", out_dir)
     result = stk.receive_bills(t["inventory"], t["requests"])
+    lines = result.lines.persist()  # matched lines feed receipts, bills, inventory and refusals
     receipts = _write_read(spark, result.receipts, out, "receipts")
     write_table(result.bills, out, "new_bills")
     write_table(result.inventory, out, "inventory")
     write_table(result.rejects, out, "rejects")
+    lines.unpersist()
     return receipts
 
 
