@@ -16,7 +16,7 @@ from wrenchwork.functions.frames import with_values
 from wrenchwork.functions.ids import derived_id, document_number, number_suffix
 from wrenchwork.functions.money import DEFAULT_TAX_RATE
 from wrenchwork.operators.numbering import number_rows
-from wrenchwork.operators.pricing import job_totals
+from wrenchwork.operators.pricing import JOB_TOTALS_SQL, job_totals
 from wrenchwork.sources.requests import (
     BAD_PAYLOAD,
     NOT_FOUND,
@@ -189,3 +189,50 @@ def void_invoices(invoices: DataFrame, jobs: DataFrame, requests: DataFrame) ->
     )
     return VoidRun(outcomes=outcomes, invoices=remaining, jobs=new_jobs)
 
+
+
+# DuckDB statements for the commands above, over views named like the tables; used by tests.
+_IS_OBJECT = "coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false)"
+
+PAY_INVOICES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'pay_invoice'),
+ok AS (SELECT * FROM r WHERE {_IS_OBJECT} AND target_id IN (SELECT id FROM invoices WHERE id IS NOT NULL)),
+w AS (SELECT target_id, arg_max({{'m': payload ->> '$.payment_method', 'd': CAST(ts AS DATE)}}, seq) AS w FROM ok GROUP BY target_id)
+SELECT i.id, CASE WHEN w.target_id IS NOT NULL THEN true ELSE i.paid END AS paid,
+       CASE WHEN w.target_id IS NOT NULL THEN w.w.m ELSE i.payment_method END AS payment_method,
+       CASE WHEN w.target_id IS NOT NULL THEN w.w.d ELSE i.date_paid END AS date_paid
+FROM invoices i LEFT JOIN w ON w.target_id = i.id
+"""
+
+VOID_INVOICES_SQL = """
+WITH r AS (SELECT DISTINCT seq, target_id FROM requests WHERE kind = 'void_invoice'),
+s AS (SELECT id, min(job_id) AS job_id FROM invoices GROUP BY id),
+j AS (SELECT r.seq, r.target_id, s.job_id, s.id IS NOT NULL AS stored FROM r LEFT JOIN s ON s.id = r.target_id),
+f AS (SELECT target_id, min(seq) AS first_seq FROM j WHERE stored GROUP BY target_id)
+SELECT j.seq, j.target_id AS invoice_id, CASE WHEN j.seq = f.first_seq THEN j.job_id END AS job_id,
+       CASE WHEN j.seq = f.first_seq THEN 'voided' ELSE 'not_found' END AS outcome
+FROM j LEFT JOIN f ON f.target_id = j.target_id
+"""
+
+GENERATE_INVOICES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM requests WHERE kind = 'invoice_job'),
+p AS (SELECT r.*, {_IS_OBJECT} AS is_obj FROM r),
+d AS (SELECT p.*,
+        CASE WHEN is_obj AND json_type(payload, '$.date_issued') = 'VARCHAR'
+             THEN TRY_CAST(TRY_STRPTIME(payload ->> '$.date_issued', '%Y-%m-%d') AS DATE) END AS date_arg,
+        is_obj AND json_exists(payload, '$.date_issued') AND json_type(payload, '$.date_issued') <> 'NULL' AS date_sent
+      FROM p),
+c AS (SELECT d.*, CASE
+        WHEN target_id IS NULL OR target_id NOT IN (SELECT id FROM jobs WHERE id IS NOT NULL) THEN 'not_found'
+        WHEN NOT is_obj OR (date_sent AND date_arg IS NULL) THEN 'bad_payload'
+        WHEN target_id IN (SELECT job_id FROM invoices WHERE job_id IS NOT NULL) THEN 'already_invoiced' END AS reason
+      FROM d),
+a AS (SELECT * FROM c WHERE reason IS NULL AND seq = (SELECT min(seq) FROM c c2 WHERE c2.reason IS NULL AND c2.target_id = c.target_id)),
+n AS (SELECT greatest(COUNT(*), COALESCE(max(TRY_CAST(regexp_extract(inv_num, '^INV-([0-9]{{1,18}})$', 1) AS BIGINT)), 0)) AS start FROM invoices),
+t AS ({JOB_TOTALS_SQL})
+SELECT a.target_id AS job_id, j.customer_id, j.vehicle_id,
+       'INV-' || lpad(CAST(n.start + row_number() OVER (ORDER BY a.seq) AS VARCHAR), 5, '0') AS inv_num,
+       COALESCE(a.date_arg, CAST(a.ts AS DATE)) AS date_issued, t.subtotal, CAST(5.00 AS DECIMAL(5,2)) AS tax_rate,
+       t.tax_amount, t.grand_total, false AS paid
+FROM a JOIN jobs j ON j.id = a.target_id JOIN t ON t.id = a.target_id CROSS JOIN n
+"""

@@ -448,3 +448,20 @@ def toggle_fixed_costs(fixed_costs: DataFrame, requests: DataFrame) -> TableRun:
     )
     return TableRun(table=table, rejects=refusals(checked, F.col("reason")))
 
+
+
+# DuckDB statements for the payment and toggle commands, over views named like the tables.
+PAY_BILLS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, target_id FROM requests WHERE kind = 'pay_bill'),
+w AS (SELECT target_id, arg_max(CAST(ts AS DATE), seq) AS day FROM r
+      WHERE target_id IN (SELECT id FROM purchase_bills WHERE id IS NOT NULL) GROUP BY target_id)
+SELECT b.id, b.paid OR w.target_id IS NOT NULL AS paid, w.day AS date_paid
+FROM purchase_bills b LEFT JOIN w ON w.target_id = b.id
+"""
+
+TOGGLE_FIXED_COSTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, target_id FROM requests WHERE kind = 'toggle_fixed_cost'),
+c AS (SELECT target_id, COUNT(*) AS toggles FROM r WHERE target_id IN (SELECT id FROM fixed_costs WHERE id IS NOT NULL) GROUP BY target_id)
+SELECT f.id, c.toggles, CASE WHEN c.toggles % 2 = 1 THEN NOT f.active ELSE f.active END AS active
+FROM fixed_costs f JOIN c ON c.target_id = f.id
+"""
