@@ -213,3 +213,24 @@ def _validate_rows_sql() -> str:
 
 
 VALIDATE_ROWS_SQL = _validate_rows_sql()
+
+RESOLVE_REQUEST_TARGETS_SQL = """
+WITH r AS (SELECT DISTINCT seq, kind, target_id, payload FROM requests WHERE kind NOT IN ('create_estimate', 'receive_bill')),
+t AS (SELECT seq, kind, target_id, CASE kind
+        WHEN 'adjust_stock' THEN 'inventory' WHEN 'update_job' THEN 'jobs' WHEN 'invoice_job' THEN 'jobs'
+        WHEN 'pay_invoice' THEN 'invoices' WHEN 'void_invoice' THEN 'invoices' WHEN 'pay_bill' THEN 'purchase_bills'
+        WHEN 'pay_fixed_cost' THEN 'fixed_costs' WHEN 'toggle_fixed_cost' THEN 'fixed_costs'
+        WHEN 'revise_estimate' THEN 'estimates' WHEN 'convert_estimate' THEN 'estimates'
+        WHEN 'delete_record' THEN CASE WHEN json_valid(payload) AND json_type(payload, '$.table') = 'VARCHAR' THEN payload ->> '$.table' END
+      END AS target_table FROM r),
+ids AS (SELECT DISTINCT 'inventory' AS tbl, id FROM inventory UNION ALL SELECT DISTINCT 'fixed_costs', id FROM fixed_costs
+        UNION ALL SELECT DISTINCT 'jobs', id FROM jobs UNION ALL SELECT DISTINCT 'invoices', id FROM invoices
+        UNION ALL SELECT DISTINCT 'purchase_bills', id FROM purchase_bills UNION ALL SELECT DISTINCT 'customers', id FROM customers
+        UNION ALL SELECT DISTINCT 'vehicles', id FROM vehicles UNION ALL SELECT DISTINCT 'staff', id FROM staff
+        UNION ALL SELECT DISTINCT 'expenses', id FROM expenses),
+est AS (SELECT target_id, min(seq) AS created FROM requests WHERE kind = 'create_estimate' GROUP BY target_id)
+SELECT t.seq, t.kind, t.target_id, t.target_table,
+       coalesce(EXISTS (SELECT 1 FROM ids WHERE ids.tbl = t.target_table AND ids.id = t.target_id), false)
+       OR coalesce(t.target_table = 'estimates' AND (SELECT created FROM est WHERE est.target_id = t.target_id) < t.seq, false) AS found
+FROM t
+"""
