@@ -465,3 +465,46 @@ c AS (SELECT target_id, COUNT(*) AS toggles FROM r WHERE target_id IN (SELECT id
 SELECT f.id, c.toggles, CASE WHEN c.toggles % 2 = 1 THEN NOT f.active ELSE f.active END AS active
 FROM fixed_costs f JOIN c ON c.target_id = f.id
 """
+
+# The stock ledger as a recursive fold in DuckDB: each step applies every item's next movement.
+APPLY_STOCK_MOVEMENTS_SQL = """
+WITH RECURSIVE
+r AS (SELECT DISTINCT seq, target_id, payload FROM requests WHERE kind = 'adjust_stock'),
+o AS (SELECT id, arg_max(qty, created_at) AS opening FROM inventory GROUP BY id),
+c AS (
+  SELECT r.seq, r.target_id AS item_id, o.opening,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false) AS is_obj,
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.qty') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN CAST(ROUND(CAST(payload ->> '$.qty' AS DECIMAL(38,10)), 3) AS DECIMAL(18,3)) END AS qty,
+         CASE WHEN json_valid(payload) AND json_type(payload, '$.type') = 'VARCHAR' THEN payload ->> '$.type' END AS mtype
+  FROM r LEFT JOIN o ON o.id = r.target_id),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY seq) AS rn,
+         CASE WHEN NOT is_obj OR qty IS NULL THEN 'bad_payload'
+              WHEN mtype IS NULL OR mtype NOT IN ('add', 'remove', 'set') THEN 'bad_type' END AS pre
+  FROM c WHERE opening IS NOT NULL),
+fold(item_id, rn, seq, outcome, bal) AS (
+  SELECT id, CAST(0 AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(opening AS DECIMAL(18,3)) FROM o
+  UNION ALL
+  SELECT k.item_id, k.rn, k.seq,
+         CASE WHEN k.pre IS NOT NULL THEN k.pre
+              WHEN k.mtype = 'remove' AND fold.bal < k.qty THEN 'insufficient' ELSE 'applied' END,
+         CAST(CASE WHEN k.pre IS NOT NULL THEN fold.bal
+                   WHEN k.mtype = 'add' THEN fold.bal + k.qty
+                   WHEN k.mtype = 'remove' AND fold.bal >= k.qty THEN fold.bal - k.qty
+                   WHEN k.mtype = 'remove' THEN fold.bal
+                   ELSE k.qty END AS DECIMAL(18,3))
+  FROM fold JOIN k ON k.item_id = fold.item_id AND k.rn = fold.rn + 1)
+SELECT seq, item_id, outcome, bal AS qty_after FROM fold WHERE rn > 0
+UNION ALL
+SELECT seq, item_id, 'not_found', CAST(NULL AS DECIMAL(18,3)) FROM c WHERE opening IS NULL
+"""
+
+STOCK_BALANCE_HISTORY_SQL = (
+    "WITH m AS ("
+    + APPLY_STOCK_MOVEMENTS_SQL
+    + "), d AS (SELECT DISTINCT seq, ts FROM requests WHERE kind = 'adjust_stock')"
+    " SELECT m.item_id, CAST(d.ts AS DATE) AS day, COUNT(*) AS movements,"
+    " COUNT(*) FILTER (WHERE m.outcome = 'applied') AS applied, arg_max(m.qty_after, m.seq) AS qty_close"
+    " FROM m JOIN d ON d.seq = m.seq WHERE m.qty_after IS NOT NULL GROUP BY 1, 2"
+)
