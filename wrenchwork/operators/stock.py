@@ -508,3 +508,26 @@ STOCK_BALANCE_HISTORY_SQL = (
     " COUNT(*) FILTER (WHERE m.outcome = 'applied') AS applied, arg_max(m.qty_after, m.seq) AS qty_close"
     " FROM m JOIN d ON d.seq = m.seq WHERE m.qty_after IS NOT NULL GROUP BY 1, 2"
 )
+
+# Recurring-cost payments folded one at a time (DuckDB clamps month steps like add_months).
+PAY_FIXED_COSTS_SQL = """
+WITH RECURSIVE
+r AS (SELECT DISTINCT seq, ts, target_id FROM requests WHERE kind = 'pay_fixed_cost'),
+k AS (SELECT r.target_id AS id, CAST(r.ts AS DATE) AS day, row_number() OVER (PARTITION BY r.target_id ORDER BY r.seq) AS rn
+      FROM r WHERE r.target_id IN (SELECT id FROM fixed_costs WHERE id IS NOT NULL)),
+fold(id, rn, frequency, paid, last_paid_date, active, next_due_date) AS (
+  SELECT id, CAST(0 AS BIGINT), frequency, paid, last_paid_date, active, next_due_date FROM fixed_costs
+  WHERE id IN (SELECT id FROM k)
+  UNION ALL
+  SELECT f.id, k.rn, f.frequency, true, k.day,
+         CASE WHEN f.frequency = 'one-time' THEN false ELSE f.active END,
+         CASE WHEN f.frequency = 'one-time' THEN CAST(NULL AS DATE)
+              WHEN f.frequency = 'weekly' THEN CAST(coalesce(f.next_due_date, k.day) + INTERVAL 7 DAY AS DATE)
+              WHEN f.frequency = 'monthly' THEN CAST(coalesce(f.next_due_date, k.day) + INTERVAL 1 MONTH AS DATE)
+              WHEN f.frequency = 'quarterly' THEN CAST(coalesce(f.next_due_date, k.day) + INTERVAL 3 MONTH AS DATE)
+              WHEN f.frequency = 'yearly' THEN CAST(coalesce(f.next_due_date, k.day) + INTERVAL 12 MONTH AS DATE)
+              ELSE f.next_due_date END
+  FROM fold f JOIN k ON k.id = f.id AND k.rn = f.rn + 1)
+SELECT id, paid, last_paid_date, active, next_due_date FROM fold
+WHERE rn > 0 AND rn = (SELECT max(rn) FROM k WHERE k.id = fold.id)
+"""
