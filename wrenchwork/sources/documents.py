@@ -71,3 +71,32 @@ def document_headers(requests: DataFrame) -> DataFrame:
         F.coalesce(iso_date("valid_until"), iso_date("due_date")).alias("due_date"),
         field("notes").alias("notes"),
     )
+
+
+def _lines_sql(key: str, line_kind: str, description: str, rate: str, department: bool, part: bool) -> str:
+    dept = "e ->> '$.department'" if department else "CAST(NULL AS VARCHAR)"
+    part_no = "e ->> '$.part_no'" if part else "CAST(NULL AS VARCHAR)"
+    qty = "CAST(ROUND(CAST(e ->> '$.qty' AS DECIMAL(38,10)), 3) AS DECIMAL(10,3))" if part else "CAST(NULL AS DECIMAL(10,3))"
+    return f"""
+SELECT doc_id, doc_kind, '{line_kind}' AS line_kind, CAST(position AS INTEGER) AS position,
+       e ->> '$.{description}' AS description, {dept} AS department, {part_no} AS part_no, {qty} AS qty,
+       CAST(ROUND(CAST(e ->> '$.{rate}' AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS rate
+FROM (SELECT doc_id, doc_kind, position, json_extract(payload, '$.{key}[' || position || ']') AS e
+      FROM (SELECT doc_id, doc_kind, payload, unnest(range(CAST(json_array_length(payload, '$.{key}') AS BIGINT))) AS position
+            FROM docs WHERE json_type(payload, '$.{key}') = 'ARRAY'))
+WHERE json_type(e) = 'OBJECT'"""
+
+
+# DuckDB statement listing the line rows of every estimate and bill document.
+DOCUMENT_LINES_SQL = (
+    "WITH docs AS (SELECT target_id AS doc_id, CASE kind WHEN 'create_estimate' THEN 'estimate' ELSE 'bill' END AS doc_kind, payload"
+    " FROM (SELECT DISTINCT seq, kind, target_id, payload FROM requests WHERE kind IN ('create_estimate', 'receive_bill'))"
+    " WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false))"
+    + " UNION ALL ".join(
+        [
+            _lines_sql("services", "service", "description", "rate", True, False),
+            _lines_sql("parts", "part", "description", "rate", False, True),
+            _lines_sql("items", "item", "part_name", "cost_price", False, True),
+        ]
+    )
+)
