@@ -369,3 +369,19 @@ SELECT staff_id, technician, status, COUNT(*) AS jobs, min(date_in) AS oldest_da
        COUNT(*) FILTER (WHERE priority = 'urgent') AS urgent
 FROM j GROUP BY staff_id, technician, status
 """
+
+# Due dates stepped one at a time (DuckDB clamps month steps like add_months); {as_of}, {forecast_end}.
+CASH_OUTFLOW_FORECAST_SQL = """
+WITH RECURSIVE s(fixed_cost_id, frequency, amount, due_date) AS (
+  SELECT id, frequency, amount, next_due_date FROM fixed_costs
+  WHERE active AND next_due_date IS NOT NULL AND next_due_date <= DATE '{forecast_end}'
+  UNION ALL
+  SELECT fixed_cost_id, frequency, amount,
+         CAST(CASE frequency WHEN 'weekly' THEN due_date + INTERVAL 7 DAY WHEN 'monthly' THEN due_date + INTERVAL 1 MONTH
+                             WHEN 'quarterly' THEN due_date + INTERVAL 3 MONTH WHEN 'yearly' THEN due_date + INTERVAL 12 MONTH END AS DATE)
+  FROM s WHERE frequency IN ('weekly', 'monthly', 'quarterly', 'yearly')
+    AND CAST(CASE frequency WHEN 'weekly' THEN due_date + INTERVAL 7 DAY WHEN 'monthly' THEN due_date + INTERVAL 1 MONTH
+                            WHEN 'quarterly' THEN due_date + INTERVAL 3 MONTH WHEN 'yearly' THEN due_date + INTERVAL 12 MONTH END AS DATE)
+        <= DATE '{forecast_end}')
+SELECT fixed_cost_id, due_date, amount, due_date < DATE '{as_of}' AS overdue FROM s
+"""

@@ -81,3 +81,9 @@ def run_split_request_documents(spark: SparkSession, tables_dir: str, out_dir: s
     write_table(document_headers(requests), out, "document_headers")
     path = write_table(document_lines(requests), out, "document_lines")
     return spark.read.parquet(path)
+
+
+# DuckDB statement with the row count of every table, as the loader reports it.
+LOAD_WORKSHOP_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM {name}" for name in TABLE_NAMES
+)
