@@ -531,3 +531,35 @@ fold(id, rn, frequency, paid, last_paid_date, active, next_due_date) AS (
 SELECT id, paid, last_paid_date, active, next_due_date FROM fold
 WHERE rn > 0 AND rn = (SELECT max(rn) FROM k WHERE k.id = fold.id)
 """
+
+# Bill receipts in DuckDB: lines from the JSON items, matched like match_bill_items, ambiguous bills refused.
+RECEIVE_BILLS_SQL = """
+WITH r AS (SELECT DISTINCT seq, target_id, payload FROM requests WHERE kind = 'receive_bill'),
+o AS (
+  SELECT * FROM r
+  WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false)
+    AND json_type(payload, '$.bill_date') = 'VARCHAR'
+    AND TRY_STRPTIME(payload ->> '$.bill_date', '%Y-%m-%d') IS NOT NULL
+    AND (coalesce(json_type(payload, '$.items'), 'NULL') = 'NULL'
+         OR (json_type(payload, '$.items') = 'ARRAY'
+             AND NOT list_contains(list_transform(range(CAST(json_array_length(payload, '$.items') AS BIGINT)),
+                                                  lambda i: json_type(payload, '$.items[' || i || ']') = 'OBJECT'), false)))),
+l AS (
+  SELECT seq, e ->> '$.part_no' AS part_no, e ->> '$.part_name' AS part_name,
+         CAST(ROUND(CAST(e ->> '$.qty' AS DECIMAL(38,10)), 3) AS DECIMAL(10,3)) AS qty
+  FROM (SELECT seq, json_extract(payload, '$.items[' || i || ']') AS e
+        FROM (SELECT seq, payload, unnest(range(CAST(json_array_length(payload, '$.items') AS BIGINT))) AS i
+              FROM o WHERE json_type(payload, '$.items') = 'ARRAY'))),
+p AS (SELECT lower(part_no) AS k, COUNT(*) AS n, min(id) AS item FROM inventory WHERE part_no IS NOT NULL AND part_no <> '' GROUP BY 1),
+nm AS (SELECT lower(name) AS k, COUNT(*) AS n, min(id) AS item FROM inventory WHERE name IS NOT NULL AND name <> '' GROUP BY 1),
+m AS (
+  SELECT l.seq, l.qty, COALESCE(p.n, 0) AS pn, p.item AS pitem, COALESCE(nm.n, 0) AS nn, nm.item AS nitem
+  FROM l LEFT JOIN p ON p.k = CASE WHEN l.part_no IS NOT NULL AND l.part_no <> '' THEN lower(l.part_no) END
+         LEFT JOIN nm ON nm.k = CASE WHEN l.part_name IS NOT NULL AND l.part_name <> '' THEN lower(l.part_name) END),
+amb AS (SELECT DISTINCT seq FROM m WHERE pn > 1 OR (pn = 0 AND nn > 1)),
+got AS (
+  SELECT CASE WHEN pn = 1 THEN pitem ELSE nitem END AS id, CAST(SUM(qty) AS DECIMAL(18,3)) AS qty_received
+  FROM m WHERE seq NOT IN (SELECT seq FROM amb) AND (pn = 1 OR (pn = 0 AND nn = 1)) GROUP BY 1)
+SELECT i.id, i.qty AS qty_before, got.qty_received, CAST(i.qty + got.qty_received AS DECIMAL(18,3)) AS qty_after
+FROM inventory i JOIN got ON got.id = i.id
+"""
