@@ -334,3 +334,20 @@ FROM invoices i JOIN jobs j ON j.id = i.job_id
 WHERE i.paid AND i.date_issued BETWEEN DATE '{month_start}' AND DATE '{as_of}' AND j.department IS NOT NULL
 GROUP BY j.department
 """
+
+# The one-row dashboard from the statements above; empty lists and maps are empty, not null.
+DASHBOARD_SQL = (
+    "WITH k AS (" + REVENUE_KPIS_SQL + "), np AS (" + NET_PROFIT_SQL + "), jc AS (" + JOB_COUNTS_SQL + "),"
+    " rc AS (" + RECEIVABLES_SQL + "), op AS (" + OVERDUE_PAYABLES_SQL + "), fc AS (" + FIXED_COSTS_DUE_SQL + "),"
+    " oj AS (SELECT coalesce(list(id ORDER BY id), []) AS overdue_job_ids FROM (" + OVERDUE_JOBS_SQL + ")),"
+    " al AS (SELECT coalesce(list(type || ':' || id ORDER BY due_date, type, id), []) AS alert_ids FROM (" + PAYMENT_ALERTS_SQL + ")),"
+    " tr AS (SELECT coalesce(map_from_entries(list({{'k': month, 'v': revenue}})), MAP {{}}) AS revenue_by_month,"
+    " coalesce(map_from_entries(list({{'k': month, 'v': expenses}})), MAP {{}}) AS expenses_by_month FROM (" + MONTHLY_TREND_SQL + ")),"
+    " dr AS (SELECT coalesce(map_from_entries(list({{'k': department, 'v': revenue}})), MAP {{}}) AS department_revenue FROM ("
+    + DEPARTMENT_REVENUE_MTD_SQL + "))"
+    " SELECT k.total_revenue, k.revenue_today, k.revenue_this_month, np.total_expenses, np.net_profit,"
+    " jc.open_jobs, jc.urgent_jobs, jc.ready_jobs, jc.waiting_parts_jobs, jc.completed_this_month, jc.total_completed,"
+    " rc.unpaid_invoices_amount, rc.unpaid_invoices_count, op.supplier_due_amount, op.supplier_overdue_count,"
+    " fc.fc_due_amount, fc.fc_overdue_count, oj.overdue_job_ids, al.alert_ids, tr.revenue_by_month, tr.expenses_by_month,"
+    " dr.department_revenue FROM k, np, jc, rc, op, fc, oj, al, tr, dr"
+)
