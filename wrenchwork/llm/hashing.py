@@ -77,6 +77,11 @@ class Words:
     first: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
+    total: np.ndarray
+
+    def texts(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,5 +135,5 @@ def words(values: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower
     opens[edges] = inside[1:-1][edges]
     closes[edges - 1] = inside[1:-1][edges - 1]
     starts, stops = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    codes = range_codes(running_codes(values), starts, stops)
-    return Words(codes, np.searchsorted(starts, offsets), starts, stops)
+    total = running_codes(values)
+    return Words(range_codes(total, starts, stops), np.searchsorted(starts, offsets), starts, stops, total)
