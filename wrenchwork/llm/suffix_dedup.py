@@ -13,6 +13,7 @@ suffixes, and a second pass lays out each group's order. No suffix is ever renam
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from wrenchwork.llm.hashing import range_codes, running_codes, slices
 
 LENGTH = 50
 ANCHOR = 16
+FLANK = (LENGTH - ANCHOR) // 2
 #: Different contexts of one anchor that are sorted in one suffix array; an anchor with more is grouped by run.
 CROWD = 2000
 
@@ -49,6 +51,17 @@ def suffix_array(text: list[int]) -> list[int]:
 
     smaller = [-1] * n  # nearest suffix before each one that belongs to a lower group
     for current in range(n - 1, -1, -1):
+        if size[current] == 1:  # the common case: one suffix raises one other at most
+            (i,) = (i for i in members[current] if group[i] == current)
+            j = i - 1
+            while j >= 0 and group[j] >= current:
+                j = smaller[j]
+            smaller[i] = j
+            if j >= 0 and size[old := group[j]] > 1:
+                size[old] -= 1
+                new = old + size[old]
+                members[new], size[new], group[j] = [j], 1, new
+            continue
         hits: dict[int, int] = {}
         for i in sorted(i for i in members[current] if group[i] == current):
             j = i - 1
@@ -80,11 +93,27 @@ def suffix_array(text: list[int]) -> list[int]:
     return order
 
 
-def run_owners(contexts: list[bytes], owners: list[int]) -> list[list[int]]:
-    """For each context the smallest owner of each of its runs of ``LENGTH`` bytes."""
-    found = [[owner] * (len(c) - LENGTH + 1) for c, owner in zip(contexts, owners, strict=True)]
-    if len(contexts) == 1:
-        return found
+def related(contexts: list[bytes], anchors: list[int]) -> list[int]:
+    """Contexts that can share a run with another one of the same anchor.
+
+    A run reaches at least ``FLANK`` bytes beyond its anchor on one side, so it takes an equal flank there.
+    """
+    left = [c[a - FLANK : a] if a >= FLANK else None for c, a in zip(contexts, anchors, strict=True)]
+    right = [c[a + ANCHOR : a + ANCHOR + FLANK] for c, a in zip(contexts, anchors, strict=True)]
+    lefts, rights = Counter(left), Counter(right)
+    return [k for k, (x, y) in enumerate(zip(left, right, strict=True)) if x and lefts[x] > 1 or len(y) == FLANK and rights[y] > 1]
+
+
+def run_owners(contexts: list[bytes], anchors: list[int], owners: list[int]) -> list[list[int]]:
+    """For each context the smallest owner of each of its runs of ``LENGTH`` bytes.
+
+    The contexts are those of one anchor, which stands at ``anchors`` in them.
+    """
+    every = [[owner] * (len(c) - LENGTH + 1) for c, owner in zip(contexts, owners, strict=True)]
+    chosen = related(contexts, anchors)
+    if len(chosen) < 2:
+        return every
+    contexts, owners, found = ([x[k] for k in chosen] for x in (contexts, owners, every))
     text = [v for c in contexts for v in (*(b + 2 for b in c), 1)] + [0]
     joined = b"\0".join(contexts)
     where = [(k, i) if i <= len(c) - LENGTH else None for k, c in enumerate(contexts) for i in range(len(c) + 1)]
@@ -103,20 +132,23 @@ def run_owners(contexts: list[bytes], owners: list[int]) -> list[list[int]]:
             equal, last = [], run
         if at is not None:
             equal.append(at)
-    return found
+    return every
 
 
 def find_anchors(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchors of all texts: (text, code, first run, number of runs), runs by their start in the text.
+    """Anchors of all texts: (text, code, first run, number of runs, code of the context, place in it).
+
+    Runs are named by their start in the text.
 
     Of equally small hashes in a run the first counts, so a run's bytes alone decide on its anchor.
     """
     runs = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
     if not runs.sum():
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none, none
     at = np.arange(len(values) - ANCHOR + 1)
-    codes = range_codes(running_codes(values), at, at + ANCHOR)
+    total = running_codes(values)
+    codes = range_codes(total, at, at + ANCHOR)
     best = (codes & ~np.uint64(0xFFFFFFFF)) | at.astype(np.uint64)
     width, span = LENGTH - ANCHOR + 1, 1
     while span * 2 <= width:
@@ -127,49 +159,54 @@ def find_anchors(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     start = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
     anchor = (best[start + offsets[text]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
-    return text[first], codes[anchor[first]].view(np.int64), start[first], np.diff(np.append(first, len(text)))
+    number = np.diff(np.append(first, len(text)))
+    begin = start[first] + offsets[text[first]]
+    context = range_codes(total, begin, begin + number + LENGTH - 1)
+    code, place = codes[anchor[first]].view(np.int64), anchor[first] - begin
+    return text[first], code, start[first], number, context.view(np.int64), place
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
-    """``doc``, ``key``, ``start`` and ``runs`` for each anchor of each document."""
+    """``doc``, ``key``, ``start``, ``runs``, ``context`` (a code of its bytes) and ``at`` (the anchor's place in it)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, values, offsets in slices(batch.column("text")):
-                text, key, start, number = find_anchors(values, offsets)
+                text, key, *rest = find_anchors(values, offsets)
                 ends = pa.array(np.searchsorted(text, np.arange(j - i + 1)).astype(np.int32))
-                parts = [pa.array(key), pa.array(start, pa.int32()), pa.array(number, pa.int32())]
-                anchors = pa.StructArray.from_arrays(parts, ["key", "start", "runs"])
+                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32())
+                parts = [pa.array(key), *(pa.array(x, k) for x, k in zip(rest, kinds, strict=True))]
+                anchors = pa.StructArray.from_arrays(parts, ["key", "start", "runs", "context", "at"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(i, j - i), pa.ListArray.from_arrays(ends, anchors)], ["doc", "anchors"]
                 )
 
-    found = docs.mapInArrow(run, "doc long, anchors array<struct<key: long, start: int, runs: int>>")
+    found = docs.mapInArrow(run, "doc long, anchors array<struct<key: long, start: int, runs: int, context: long, at: int>>")
     return found.select("doc", F.inline("anchors"))
 
 
 def context_owners(contexts: DataFrame) -> DataFrame:
-    """Runs of each context (``key``, ``context``, ``owner``) that a smaller document owns or the context's own.
+    """Owners of the runs of each context, given as ``key``, ``context``, ``bytes``, ``at`` and ``owner``.
 
     Gives ``first``, ``last`` (run numbers) and ``owner``, one row per stretch of runs with one owner.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_key, held, owners = None, [], []
+        held_key, held = None, []
         for batch in batches:
             rows: list[tuple] = []
-            for key, context, owner in zip(*(batch.column(c).to_pylist() for c in ("key", "context", "owner")), strict=True):
+            for key, *context in zip(*(batch.column(c).to_pylist() for c in ("key", "context", "bytes", "at", "owner")), strict=True):
                 if key != held_key:
-                    rows += stretches(held_key, held, owners)
-                    held_key, held, owners = key, [], []
+                    rows += stretches(held_key, held)
+                    held_key, held = key, []
                 held.append(context)
-                owners.append(owner)
             yield table(rows)
-        yield table(stretches(held_key, held, owners))
+        yield table(stretches(held_key, held))
 
-    def stretches(key: int, held: list[bytes], owners: list[int]) -> list[tuple]:
+    def stretches(key: int, held: list[list]) -> list[tuple]:
         rows = []
-        for context, found in zip(held, run_owners(held, owners) if held else [], strict=True):
+        owners = run_owners(*([c[i] for c in held] for i in (1, 2, 3))) if held else []
+        for (context, *_), found in zip(held, owners, strict=True):
             first = 0
             for i in range(1, len(found) + 1):
                 if i == len(found) or found[i] != found[first]:
@@ -178,20 +215,18 @@ def context_owners(contexts: DataFrame) -> DataFrame:
         return rows
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
-        names = {"key": pa.int64(), "context": pa.binary(), "first": pa.int32(), "last": pa.int32(), "owner": pa.int64()}
+        names = {"key": pa.int64(), "context": pa.int64(), "first": pa.int32(), "last": pa.int32(), "owner": pa.int64()}
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(names.values())], list(names))
 
-    kind = "key long, context binary, first int, last int, owner long"
-    crowded = F.col("different") > CROWD
-    counted = contexts.join(contexts.groupBy("key").agg(F.count("*").alias("different")), "key")
-    sorted_ = counted.where(~crowded).select("key", "context", "owner").repartition("key").sortWithinPartitions("key")
+    sorted_ = contexts.where(F.col("different") <= CROWD).select("key", "context", "bytes", "at", "owner")
+    sorted_ = sorted_.repartition("key").sortWithinPartitions("key")
     # An anchor with very many contexts would fill one task; its runs are spread and grouped one by one.
-    number = F.explode(F.sequence(F.lit(0), F.length("context") - LENGTH)).alias("first")
-    spread = counted.where(crowded).select("key", "context", "owner", number)
-    spread = spread.withColumn("run", F.expr(f"substring(context, first + 1, {LENGTH})"))
+    number = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("first")
+    spread = contexts.where(F.col("different") > CROWD).select("key", "context", "owner", "bytes", number)
+    spread = spread.select("key", "context", "owner", "first", F.expr(f"substring(bytes, first + 1, {LENGTH})").alias("run"))
     least = spread.groupBy("key", "run").agg(F.min("owner").alias("least"))
     single = spread.join(least, ["key", "run"]).select("key", "context", "first", F.col("first").alias("last"), F.col("least").alias("owner"))
-    return sorted_.mapInArrow(run, kind).union(single)
+    return sorted_.mapInArrow(run, "key long, context long, first int, last int, owner long").union(single)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -201,15 +236,22 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     by_key = Window.partitionBy("key")
     anchors = anchor_rows(docs).withColumns({"low": F.min("doc").over(by_key), "high": F.max("doc").over(by_key)})
-    shared = anchors.where("low < high").select("doc", F.struct("key", "start", "runs").alias("anchor"))
-    of_doc = shared.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))  # no more than the document is long
-
-    cut = f"substring(text, anchor.start + 1, anchor.runs + {LENGTH - 1})"
-    placed = docs.join(of_doc, "doc").select("doc", "text", F.explode("anchors").alias("anchor"))
-    placed = stored(placed.select("doc", "anchor.key", "anchor.start", F.expr(cut).alias("context")), "contexts")
+    shared = stored(anchors.where("low < high").drop("low", "high"), "shared_anchors")
+
+    # One place of each context is enough to read its bytes, and an anchor with a single context needs none.
+    place = F.min(F.struct("doc", "start", "runs", "at")).alias("place")
+    contexts = shared.groupBy("key", "context").agg(place)
+    contexts = stored(contexts.withColumn("different", F.count("*").over(by_key)), "contexts")
+    alone = contexts.where("different = 1").select(
+        "key", "context", F.lit(0).alias("first"), (F.col("place.runs") - 1).alias("last"), F.col("place.doc").alias("owner")
+    )
+    wanted = F.collect_list(F.struct("key", "context", "place.start", "place.runs", "place.at", "different")).alias("wanted")
+    of_doc = contexts.where("different > 1").groupBy("place.doc").agg(wanted)  # no more than the document is long
+    cut = F.expr(f"substring(text, start + 1, runs + {LENGTH - 1})").alias("bytes")
+    read = docs.join(of_doc, "doc").select("doc", "text", F.inline("wanted"))
+    owned = context_owners(read.select("key", "context", cut, "at", F.col("doc").alias("owner"), "different"))
 
-    owned = context_owners(placed.groupBy("key", "context").agg(F.min("doc").alias("owner")))
-    earlier = placed.join(owned, ["key", "context"]).where("owner < doc")
+    earlier = shared.join(owned.union(alone), ["key", "context"]).where("owner < doc")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop"))
     return earlier.groupBy("doc").agg(F.collect_set(span).alias("spans"))
 
