@@ -57,3 +57,16 @@ def test_ingest_survives_restarts(spark, small_dir, scratch_dir):
     got = sorted(map(tuple, requests_ingest.ingested(spark, out).collect()))
     want = sorted(map(tuple, classify_requests(Tables(spark, small_dir)["requests"]).collect()))
     assert got == want
+
+
+def test_files_in_any_order_lose_nothing(spark, small_dir, scratch_dir):
+    staged = _split_log(spark, small_dir, scratch_dir)
+    source, inventory = f"{scratch_dir}/source", Tables(spark, small_dir)["inventory"]
+    for i in (3, 1, 0, 2):
+        _publish(spark, staged[i], source, i)
+        requests_ingest.start_requests_ingest(spark, source, f"{scratch_dir}/ingest").awaitTermination()
+        stock_balances.start_stock_ledger(spark, source, inventory, f"{scratch_dir}/ledger").awaitTermination()
+    log = classify_requests(Tables(spark, small_dir)["requests"])
+    assert sorted(map(tuple, requests_ingest.ingested(spark, f"{scratch_dir}/ingest").collect())) == sorted(map(tuple, log.collect()))
+    moved = sorted(r.seq for r in stock_balances.ledger_movements(spark, f"{scratch_dir}/ledger").collect())
+    assert moved == sorted(r.seq for r in log.where("kind = 'adjust_stock'").collect())

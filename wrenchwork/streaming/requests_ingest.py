@@ -1,10 +1,8 @@
 """Continuous ingestion of the request log.
 
-Requests arrive in ``seq`` order; a redelivered copy repeats an earlier row. Deduplication uses
-``dropDuplicatesWithinWatermark`` with ``seq`` as the event time: an original is always the
-newest row when it arrives, so it is never behind the watermark, while a copy is either caught
-by the deduplication state or, once the watermark has passed it, dropped as late. The state
-therefore holds only the last ``dedupe_window`` sequence numbers, not every seq ever seen.
+A redelivered copy repeats an earlier row, and rows may arrive in any order and at any distance.
+The stream keeps every ``seq`` it has seen, so each request is written once and none is lost. The
+session keeps such state in RocksDB (``session.RECOMMENDED_CONF``), on disk and not in memory.
 
 Output goes to Spark's parquet file sink, whose metadata log makes each micro-batch commit
 exactly once, so a restart from the checkpoint neither loses nor repeats a row and nothing is
@@ -23,8 +21,6 @@ from wrenchwork.schemas import SCHEMAS
 from wrenchwork.session import job_dir
 from wrenchwork.sources.requests import OK, request_outcome
 
-# How many sequence numbers back a redelivered copy is still matched against state.
-DEFAULT_DEDUPE_WINDOW = 1_000_000
 # Files per micro-batch when a job catches up with a backlog (larger batches, fewer commits).
 CATCH_UP_FILES_PER_TRIGGER = 64
 
@@ -38,21 +34,9 @@ def read_request_stream(spark: SparkSession, source: str, max_files_per_trigger:
     )
 
 
-def deduplicated(stream: DataFrame, dedupe_window: int = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
-    """Drops redelivered copies with bounded state, using seq as event time."""
-    return (
-        stream.withColumn("_arrival", F.timestamp_seconds(F.col("seq")))
-        .withWatermark("_arrival", f"{dedupe_window} seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrival")
-    )
-
-
-def ingest_stream(stream: DataFrame, dedupe_window: int = DEFAULT_DEDUPE_WINDOW) -> DataFrame:
+def ingest_stream(stream: DataFrame) -> DataFrame:
     """Distinct requests with their outcome (``ok``, ``bad_payload`` or ``unknown_kind``) and payload."""
-    return deduplicated(stream, dedupe_window).withColumn(
-        "outcome", request_outcome(F.col("kind"), F.col("payload"))
-    )
+    return stream.dropDuplicates(["seq"]).withColumn("outcome", request_outcome(F.col("kind"), F.col("payload")))
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -1,11 +1,11 @@
 """A continuously updated stock ledger from the adjustment stream.
 
-Movements are keyed by item and folded with ``applyInPandasWithState``. The state of an item is
-two numbers, its balance in exact thousandths and the last seq applied, so it never grows with
-the history. Opening balances come from a stream-static join with the inventory table. Rows of
-a micro-batch are applied in seq order; a redelivered copy (seq not above the last applied) is
-skipped, so each seq counts once across batches and restarts. Balances never expire, so there
-is no timeout or watermark.
+Redelivered copies are dropped by ``seq`` first, so each movement counts once across batches and
+restarts. Movements are then keyed by item and folded with ``applyInPandasWithState``. The state of
+an item is two numbers, its balance in exact thousandths and how many movements it has had, so it
+never grows with the history. Opening balances come from a stream-static join with the inventory
+table. Rows of a micro-batch are applied in seq order, and one that arrives after later ones applies
+on arrival. Balances never expire, so there is no timeout or watermark.
 """
 
 from __future__ import annotations
@@ -30,25 +30,22 @@ from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, rea
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCALE = 1000
-OUTPUT_SCHEMA = "seq long, item_id string, outcome string, qty_after_milli long"
-STATE_SCHEMA = "balance_milli long, last_seq long"
+OUTPUT_SCHEMA = "seq long, item_id string, outcome string, qty_after_milli long, position long"
+STATE_SCHEMA = "balance_milli long, applied long"
 
 
 def _ledger(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Applies one item's movements of a micro-batch in seq order against its stored balance."""
-    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
     if state.exists:
-        balance, last_seq = state.get
+        balance, before = state.get
     else:
-        balance, last_seq = None, -1
+        balance, before = None, 0
     seqs, items, outcomes, after = [], [], [], []
     for seq, item, opening, pre, mtype, qty in zip(
         pdf["seq"].tolist(), pdf["item_id"].tolist(), pdf["opening_milli"].tolist(),
         pdf["pre"].tolist(), pdf["mtype"].tolist(), pdf["qty_milli"].tolist(),
     ):
-        if seq <= last_seq:
-            continue  # a redelivered copy of a movement already applied
-        last_seq = seq
         if opening is None or opening != opening:
             seqs.append(seq), items.append(item), outcomes.append(NOT_FOUND), after.append(None)
             continue
@@ -69,15 +66,21 @@ def _ledger(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
             balance = int(qty)
             outcome = "applied"
         seqs.append(seq), items.append(item), outcomes.append(outcome), after.append(balance)
-    state.update((balance, last_seq))
+    state.update((balance, before + len(seqs)))
     yield pd.DataFrame(
-        {"seq": seqs, "item_id": items, "outcome": outcomes, "qty_after_milli": pd.array(after, dtype="Int64")}
+        {
+            "seq": seqs,
+            "item_id": items,
+            "outcome": outcomes,
+            "qty_after_milli": pd.array(after, dtype="Int64"),
+            "position": range(before, before + len(seqs)),
+        }
     )
 
 
 def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per adjust_stock request: outcome and balance after it (null for unknown items)."""
-    moves = with_doc(stream.filter(F.col("kind") == "adjust_stock")).select(
+    moves = with_doc(stream.filter(F.col("kind") == "adjust_stock").dropDuplicates(["seq"])).select(
         "seq",
         F.col("target_id").alias("item_id"),
         (~is_object("payload")).alias("bad"),
@@ -104,6 +107,7 @@ def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
     return folded.select(
         "seq", "item_id", "outcome",
         (F.col("qty_after_milli").cast("decimal(20,0)") / F.lit(_SCALE)).cast("decimal(18,3)").alias("qty_after"),
+        "position",
     )
 
 
@@ -139,10 +143,10 @@ def ledger_movements(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest balance of every item that has moved, from the movements committed so far."""
     return (
-        ledger_movements(spark, out_dir)
+        spark.read.parquet(f"{out_dir}/movements")
         .filter(F.col("qty_after").isNotNull())
         .groupBy("item_id")
-        .agg(F.max_by("qty_after", "seq").alias("qty"), F.max("seq").alias("last_seq"))
+        .agg(F.max_by("qty_after", "position").alias("qty"), F.max("seq").alias("last_seq"))
     )
 
 
