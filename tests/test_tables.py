@@ -85,3 +85,35 @@ def test_open_jobs_numbers_after_existing(spark):
     new, _, _ = open_jobs(jobs, docs)
     got = sorted((r.job_num, r.status, r.completed_at) for r in new.collect())
     assert got == [("JOB-00042", "pending", None), ("JOB-00043", "completed", None)]
+
+
+def test_a_refused_row_takes_no_key(spark):
+    existing = spark.createDataFrame([("a", "j0")], "id string, num string")
+    rows = [(1, "a", "j1"), (2, "b", "j1"), (3, "b", "j2"), (4, "c", "j2"), (5, None, "j2"), (6, "d", None)]
+    valid, rejects = check_unique(existing, spark.createDataFrame(rows, "seq long, id string, num string"), ("id", "num"))
+    assert sorted(r.seq for r in valid.collect()) == [2, 4, 6]
+    assert sorted(r.seq for r in rejects.collect()) == [1, 3, 5]
+
+
+def test_patches_keep_the_rules_of_the_table(spark):
+    # made-up customer and patches for the test
+    table = _customers(spark, [("c1", "Ann", None, None, None, None, "individual", None, TS)])
+    patches = [(1, "c1", '{"name": null}'), (2, "c1", '{"customer_type": "' + "x" * 25 + '"}'), (3, "c1", '{"phone": null}')]
+    run = patch_rows(table, spark.createDataFrame(patches, "seq long, id string, payload string"), "customers")
+    assert run.table.first().name == "Ann"
+    assert {r.seq: r.reason for r in run.rejects.collect()} == {1: "invalid", 2: "invalid"}
+
+
+def test_a_refused_job_leaves_no_lines_and_no_number(spark):
+    # made-up job documents for the test: the first has an unknown status
+    line = F.array(F.struct(F.lit("check").alias("description"), F.lit(None).cast("string").alias("department"), F.lit(5).alias("rate")))
+    part = "array<struct<description:string,part_no:string,qty:decimal(10,3),rate:decimal(10,2)>>"
+    docs = spark.createDataFrame([(1, "c", "v", "lost"), (2, "c", "v", "pending")], "seq long, customer_id string, vehicle_id string, status string")
+    docs = docs.select(
+        "*", F.lit(TS).alias("ts"), F.lit(TS).alias("updated_at"), F.lit(dt.date(2024, 2, 2)).alias("date_in"),
+        line.alias("services"), F.array().cast(part).alias("parts"),
+    )
+    jobs, services, _ = open_jobs(spark.createDataFrame([], SCHEMAS["jobs"]), docs)
+    new = jobs.collect()
+    assert [r.job_num for r in new] == ["JOB-00001"]
+    assert [r.job_id for r in services.collect()] == [new[0].id]

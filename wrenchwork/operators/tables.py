@@ -20,6 +20,7 @@ from wrenchwork.functions.ids import derived_id, document_number, number_suffix
 from wrenchwork.operators.integrity import row_reasons
 from wrenchwork.operators.numbering import number_rows
 from wrenchwork.schemas import COLUMN_DEFAULTS, FOREIGN_KEYS, SCHEMAS, UNIQUE_KEYS
+from wrenchwork.session import shared_dir
 from wrenchwork.sources.requests import typed_field
 
 DUPLICATE_KEY = "duplicate_key"
@@ -44,27 +45,54 @@ def _default(name: str, column: str, dtype) -> Column | None:
 
 
 def check_unique(existing: DataFrame, incoming: DataFrame, keys: tuple[str, ...], order: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Incoming rows whose keys clash neither with existing rows nor with an earlier incoming row.
+    """Incoming rows whose keys clash neither with existing rows nor with an earlier accepted row.
 
-    A null key never clashes; among incoming rows sharing a key the first by ``order`` wins.
+    A null key never clashes. A refused row takes no key, so with several keys a later row may be
+    valid although an earlier, refused one shares a key with it. Rows are therefore decided in
+    rounds: those that come first on all their keys are accepted, those that clash with them are
+    refused, and the rest goes on. With one key, one round decides all. ``order`` is unique.
     Returns ``(valid, rejects)``; rejects carry ``reason``.
     """
-    flagged = incoming.withColumn("_dup", F.lit(False))
-    for key in keys:
-        taken = existing.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct().withColumn("_taken", F.lit(True))
-        first = incoming.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k2")).agg(F.min(order).alias("_first"))
-        flagged = (
-            flagged.join(taken, F.col(key) == F.col("_k"), "left")
-            .join(first, F.col(key) == F.col("_k2"), "left")
-            .withColumn(
-                "_dup",
-                F.col("_dup") | F.col("_taken").isNotNull() | F.coalesce(F.col(order) != F.col("_first"), F.lit(False)),
-            )
-            .drop("_k", "_taken", "_k2", "_first")
-        )
-    valid = flagged.filter(~F.col("_dup")).drop("_dup")
-    rejects = flagged.filter(F.col("_dup")).drop("_dup").withColumn("reason", F.lit(DUPLICATE_KEY))
-    return valid, rejects
+
+    def clashing(rows: DataFrame, taken: DataFrame) -> DataFrame:
+        """Adds ``_clash``: whether ``taken`` holds one of the row's keys."""
+        rows = rows.withColumn("_clash", F.lit(False))
+        for key in keys:
+            used = taken.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct().withColumn("_used", F.lit(True))
+            rows = rows.join(used, F.col(key) == F.col("_k"), "left").withColumn("_clash", F.col("_clash") | F.col("_used").isNotNull())
+            rows = rows.drop("_k", "_used")
+        return rows
+
+    def leading(rows: DataFrame) -> DataFrame:
+        """Adds ``_leads``: whether the row comes first on every key it has."""
+        marked = rows.withColumn("_leads", F.lit(True))
+        for key in keys:
+            first = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.min(order).alias("_first"))
+            marked = marked.join(first, F.col(key) == F.col("_k"), "left")
+            marked = marked.withColumn("_leads", F.col("_leads") & F.coalesce(F.col("_first") == F.col(order), F.lit(True)))
+            marked = marked.drop("_k", "_first")
+        return marked
+
+    checked = clashing(incoming, existing)
+    refused = [checked.filter("_clash").drop("_clash")]
+    open_ = checked.filter("not _clash").drop("_clash")
+    accepted = []
+    shared_dir(incoming.sparkSession)  # rounds are cut by checkpoints in the shared folder
+    while True:
+        marked = leading(open_)
+        if len(keys) > 1:
+            marked = marked.checkpoint()
+        accepted.append(marked.filter("_leads").drop("_leads"))
+        waiting = marked.filter("not _leads").drop("_leads")
+        if len(keys) == 1:
+            refused.append(waiting)
+            break
+        if waiting.isEmpty():
+            break
+        checked = clashing(waiting, accepted[-1])
+        refused.append(checked.filter("_clash").drop("_clash"))
+        open_ = checked.filter("not _clash").drop("_clash")
+    return reduce(DataFrame.unionByName, accepted), reduce(DataFrame.unionByName, refused).withColumn("reason", F.lit(DUPLICATE_KEY))
 
 
 def append_rows(
@@ -92,8 +120,7 @@ def append_rows(
     filled = rows.select("seq", *cols)
     checked = filled.withColumn("_reasons", row_reasons(filled, name))
     invalid = checked.filter(F.size("_reasons") > 0).withColumn("reason", F.concat(F.lit(INVALID + ":"), F.array_join("_reasons", ","))).drop("_reasons")
-    valid, dups = check_unique(table, checked.filter(F.size("_reasons") == 0).drop("_reasons"), UNIQUE_KEYS.get(name, ("id",)))
-    rejects = [invalid, dups]
+    valid, rejects = checked.filter(F.size("_reasons") == 0).drop("_reasons"), [invalid]
     for child, column, parent in FOREIGN_KEYS:
         if child != name or not parents or parent not in parents:
             continue
@@ -102,6 +129,9 @@ def append_rows(
         joined = valid.join(keys, F.col(column) == F.col("_pk"), "left")
         rejects.append(joined.filter(orphan).drop("_pk").withColumn("reason", F.lit(f"{MISSING_REFERENCE}:{column}")))
         valid = joined.filter(~orphan).drop("_pk")
+    # keys come last, so that only rows that are otherwise valid take one
+    valid, dups = check_unique(table, valid, UNIQUE_KEYS.get(name, ("id",)))
+    rejects.append(dups)
     return ChangeRun(
         table=table.unionByName(valid.select(*table.columns)),
         rejects=reduce(DataFrame.unionByName, [r.select("seq", "id", "reason") for r in rejects]),
@@ -113,7 +143,7 @@ def patch_rows(table: DataFrame, patches: DataFrame, name: str, key: str = "id")
 
     ``patches`` has ``seq``, the target ``id`` and ``payload``, a JSON object of fields. Per row and
     field the latest patch carrying the field wins. A patch naming no row, or with a value that
-    does not fit its column, is refused whole.
+    does not fit its column or that the table does not allow there, is refused whole.
     """
     schema = SCHEMAS[name]
     editable = [f for f in schema.fields if f.name not in (key, "created_at")]
@@ -125,6 +155,12 @@ def patch_rows(table: DataFrame, patches: DataFrame, name: str, key: str = "id")
         null_sent = F.expr(f"is_variant_null(variant_get(doc, '$.{f.name}'))")
         p = p.withColumn(f"has_{f.name}", present).withColumn(f"v_{f.name}", value)
         bad = bad | (present & ~null_sent & F.col(f"v_{f.name}").isNull())
+    # the table's own rules, applied to the fields that were sent
+    values = {f.name: F.col(f"v_{f.name}") if f in editable else F.lit(None).cast(f.dataType) for f in schema.fields}
+    p = p.withColumn("_bad", bad).select(F.struct("*").alias("p"), *[v.alias(c) for c, v in values.items()])
+    broken = F.exists(row_reasons(p, name), lambda r: F.array_contains(F.col("p.keys"), F.element_at(F.split(r, ":"), -1)))
+    p = p.select("p.*", F.coalesce(broken, F.lit(False)).alias("_broken"))
+    bad = F.col("_bad") | F.col("_broken")
     known = table.select(F.col(key).alias("id")).distinct().withColumn("_known", F.lit(True))
     checked = p.join(known, "id", "left").withColumn(
         "reason", F.when(F.col("_known").isNull(), F.lit(NOT_FOUND)).when(bad, F.lit(INVALID))
@@ -166,23 +202,32 @@ def open_jobs(jobs: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame, D
     """New job cards from documents, numbered ``JOB-`` in seq order after the existing ones.
 
     ``docs`` has ``seq``, ``ts``, the job's header columns and ``services``/``parts`` arrays.
-    A terminal status does not set ``completed_at``. Returns the new jobs, services and parts.
+    A terminal status does not set ``completed_at``. A document that is no valid job, or whose id
+    is taken, yields nothing: no job, no lines and no number. Returns the new jobs, services and parts.
     """
+    given = F.col("id") if "id" in docs.columns else F.lit(None).cast("string")
+    docs = docs.withColumn("id", F.coalesce(given, derived_id("jobs", F.col("seq"))))
+    header = docs.drop("services", "parts", "job_num")
+    refused = append_rows(jobs, header, "jobs").rejects.select("seq")
+    accepted = docs.join(refused, "seq", "left_anti")
     start = jobs.agg(
         F.greatest(F.count(F.lit(1)), F.coalesce(F.max(number_suffix("job_num", "JOB")), F.lit(0))).alias("_start")
     )
-    numbered = number_rows(docs.crossJoin(start), "seq", F.col("_start"))
-    header = numbered.withColumn("id", F.coalesce(F.col("id") if "id" in docs.columns else F.lit(None), derived_id("jobs", F.col("seq"))))
-    header = header.withColumn("job_num", document_number("JOB", F.col("number")))
-    new_jobs = append_rows(jobs.limit(0), header.drop("services", "parts"), "jobs").table
-    svc = header.select(F.col("id").alias("job_id"), "seq", F.posexplode(F.coalesce("services", F.array())).alias("pos", "x")).select(
+    numbered = number_rows(accepted.drop("job_num").crossJoin(start), "seq", F.col("_start"))
+    numbered = numbered.withColumn("job_num", document_number("JOB", F.col("number")))
+    new_jobs = append_rows(jobs.limit(0), numbered.drop("services", "parts"), "jobs").table
+
+    def lines(kind: str) -> DataFrame:
+        return accepted.select(F.col("id").alias("job_id"), "seq", F.posexplode(F.coalesce(kind, F.array())).alias("pos", "x"))
+
+    services = lines("services").select(
         derived_id("job_services", F.col("seq"), F.col("pos")).alias("id"), "job_id",
         F.col("x.description").alias("description"), F.col("x.department").alias("department"),
         F.col("x.rate").cast("decimal(10,2)").alias("rate"),
     )
-    prt = header.select(F.col("id").alias("job_id"), "seq", F.posexplode(F.coalesce("parts", F.array())).alias("pos", "x")).select(
+    parts = lines("parts").select(
         derived_id("job_parts", F.col("seq"), F.col("pos")).alias("id"), "job_id",
         F.col("x.description").alias("description"), F.col("x.part_no").alias("part_no"),
         F.col("x.qty").cast("decimal(10,3)").alias("qty"), F.col("x.rate").cast("decimal(10,2)").alias("rate"),
     )
-    return new_jobs, svc, prt
+    return new_jobs, services, parts
