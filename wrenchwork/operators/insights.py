@@ -125,7 +125,7 @@ def top_customers_by_revenue(invoices: DataFrame, customers: DataFrame, k: int =
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), "customer_id")).cast("int")
     )
-    return F.broadcast(ranked).join(names, "customer_id", "left").select(
+    return names.join(F.broadcast(ranked), "customer_id", "right").select(
         "rank", "customer_id", "customer_name", "revenue"
     )
 

@@ -203,7 +203,7 @@ def final_balances(inventory: DataFrame, requests: DataFrame, receipts: DataFram
     rows = _ledger_rows(inventory, requests, receipts).filter(F.col("qty_after").isNotNull())
     last = rows.groupBy(F.col("item_id").alias("id")).agg(F.max_by("qty_after", F.struct("seq", "receipt")).alias("_bal"))
     return with_values(
-        inventory.join(last, "id", "left"), inventory.columns, {"qty": F.coalesce("_bal", "qty").cast("decimal(10,3)")}
+        inventory.join(last, "id", "left"), inventory.columns, {"qty": F.coalesce("_bal", "qty").cast("decimal(18,3)")}
     )
 
 
@@ -215,7 +215,7 @@ def balances_after(inventory: DataFrame, movements: DataFrame) -> DataFrame:
         .agg(F.max_by("qty_after", "seq").alias("_final"))
     )
     return with_values(
-        inventory.join(final, "id", "left"), inventory.columns, {"qty": F.coalesce("_final", "qty").cast("decimal(10,3)")}
+        inventory.join(final, "id", "left"), inventory.columns, {"qty": F.coalesce("_final", "qty").cast("decimal(18,3)")}
     )
 
 
@@ -279,7 +279,12 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
     reqs = command_requests(requests, "receive_bill").withColumn("bill_date", iso_date("bill_date")).withColumn(
         "items_v", F.when(~is_null_or_absent("items"), items)
     )
-    bad_items = ~is_null_or_absent("items") & F.col("items_v").isNull()
+    misfit = F.exists(
+        "items_v",
+        lambda x: (x["qty"].isNotNull() & F.round(x["qty"], 3).try_cast("decimal(10,3)").isNull())
+        | (x["cost_price"].isNotNull() & F.round(x["cost_price"], 2).try_cast("decimal(10,2)").isNull()),
+    )
+    bad_items = ~is_null_or_absent("items") & (F.col("items_v").isNull() | F.coalesce(misfit, F.lit(False)))
     reqs = reqs.withColumn("pre", F.when(F.col("bad") | F.col("bill_date").isNull() | bad_items, F.lit(BAD_PAYLOAD)))
     lines = reqs.filter(F.col("pre").isNull()).select(
         "seq", F.col("target_id").alias("bill_id"), F.posexplode("items_v").alias("position", "it")
@@ -287,8 +292,8 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
         "seq", "bill_id", "position",
         F.col("it.part_name").alias("part_name"),
         F.col("it.part_no").alias("part_no"),
-        F.round("it.qty", 3).cast("decimal(10,3)").alias("qty"),
-        F.round("it.cost_price", 2).cast("decimal(10,2)").alias("cost_price"),
+        F.round("it.qty", 3).try_cast("decimal(10,3)").alias("qty"),
+        F.round("it.cost_price", 2).try_cast("decimal(10,2)").alias("cost_price"),
     )
     matched = match_lines(lines, inventory)
     ambiguous = matched.filter(F.col("match") == MATCH_AMBIGUOUS).select("seq").distinct().withColumn("_amb", F.lit(True))
@@ -307,7 +312,7 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
     new_inventory = with_values(
         inventory.join(received, "id", "left"),
         inventory.columns,
-        {"qty": (F.col("qty") + F.coalesce(F.col("qty_received"), F.lit(0))).cast("decimal(10,3)")},
+        {"qty": (F.col("qty") + F.coalesce(F.col("qty_received"), F.lit(0))).cast("decimal(18,3)")},
     )
     item_structs = accepted_lines.groupBy("seq").agg(
         F.sort_array(

@@ -48,8 +48,8 @@ def document_lines(requests: DataFrame) -> DataFrame:
                 F.col("x.part_name" if is_item else "x.description").alias("description"),
                 (F.col("x.department") if name == "services" else F.lit(None).cast("string")).alias("department"),
                 (F.lit(None).cast("string") if name == "services" else F.col("x.part_no")).alias("part_no"),
-                (F.lit(None).cast("decimal(10,3)") if name == "services" else F.round("x.qty", 3).cast("decimal(10,3)")).alias("qty"),
-                F.round("x.cost_price" if is_item else "x.rate", 2).cast("decimal(10,2)").alias("rate"),
+                (F.lit(None).cast("decimal(10,3)") if name == "services" else F.round("x.qty", 3).try_cast("decimal(10,3)")).alias("qty"),
+                F.round("x.cost_price" if is_item else "x.rate", 2).try_cast("decimal(10,2)").alias("rate"),
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

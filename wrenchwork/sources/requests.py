@@ -80,9 +80,9 @@ def is_null_or_absent(name: str) -> Column:
 
 
 def number(name: str, precision: int, scale: int) -> Column:
-    """A numeric field rounded half away from zero to ``scale`` decimals; null unless a JSON number."""
+    """A numeric field rounded half away from zero to ``scale`` decimals; null unless a JSON number that fits."""
     raw = field(name, "decimal(38,10)")
-    return F.when(is_number(name), F.round(raw, scale).cast(f"decimal({precision},{scale})"))
+    return F.when(is_number(name), F.round(raw, scale).try_cast(f"decimal({precision},{scale})"))
 
 
 def iso_date(name: str) -> Column:

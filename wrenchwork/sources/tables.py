@@ -26,12 +26,15 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
 
     ``fmt`` is any Spark source (parquet, orc, json, csv, ...). For ``jdbc``, ``location`` is
     the connection URL and ``name`` the database table; the declared columns are selected
-    and cast.
+    and cast. A CSV or JSON value that does not fit its column fails the read, unless ``mode``
+    says otherwise.
     """
     schema = SCHEMAS[name]
     if fmt == "jdbc":
         raw = spark.read.format("jdbc").option("url", location).option("dbtable", name).options(**options).load()
         return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if fmt in ("csv", "json"):
+        options = {"mode": "FAILFAST", **options}
     return spark.read.schema(schema).options(**options).format(fmt).load(table_path(location, name, fmt))
 
 
