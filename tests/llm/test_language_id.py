@@ -39,9 +39,9 @@ def test_neighbours_in_a_batch_do_not_matter():
 def test_held_out_accuracy(labelled):
     held_out = holdout(F.col("doc_id"), 4, 2)
     model = train_language_model(labelled.where(~held_out), per_language=100)
-    judged = identify_languages(labelled, model).join(labelled.where(held_out), "doc_id").collect()
+    judged = identify_languages(labelled.where(held_out), model).collect()
     assert len(judged) > 150 and all(0 <= r.score <= 1 for r in judged)
-    assert sum(r.lang_pred == r.lang for r in judged) >= 0.98 * len(judged)
+    assert sum(r.lang_pred == r.row.lang for r in judged) >= 0.98 * len(judged)
 
 
 def test_odd_rows(labelled, odd_docs, no_docs):
@@ -49,7 +49,7 @@ def test_odd_rows(labelled, odd_docs, no_docs):
     for m in (model, None):
         assert identify_languages(odd_docs, m).count() == odd_docs.count()
         assert identify_languages(no_docs, m).count() == 0
-    unknown = [r.doc_id for r in identify_languages(odd_docs, model).where("lang_pred = 'und'").collect()]
+    unknown = [r.row.doc_id for r in identify_languages(odd_docs, model).where("lang_pred = 'und'").collect()]
     assert sorted(unknown) == [1, 2, 6, 7]
     assert sorted(r.doc_id or 0 for r in keep_identified(odd_docs, model).collect()) == [0, 3, 4, 4, 8]
     assert keep_identified(odd_docs, model).columns == odd_docs.columns

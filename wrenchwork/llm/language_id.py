@@ -148,15 +148,16 @@ def has_letter(text: Column) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row.
+    """``row`` (all columns of ``docs``), ``lang_pred`` and ``score`` (0 to 1) of every row.
 
     Null texts and texts without any letter are ``und`` with score 0, as is everything when there
     is no model. Only the text is looked at.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), has_letter(F.col("text")).alias("known"))
+    source = docs.select(
+        F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"), has_letter(F.col("text")).alias("known")
+    )
     if model is None:
-        return source.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return source.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,24 +169,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 best = np.where(known, scores.argmax(axis=1), len(names) - 1)
                 score = np.where(known, np.clip(scores.max(axis=1), 0, 1), 0).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i), names.take(pa.array(best)), pa.array(score)],
-                    ["doc_id", "lang_pred", "score"],
+                    [batch.column("row").slice(i, j - i), names.take(pa.array(best)), pa.array(score)],
+                    ["row", "lang_pred", "score"],
                 )
 
-    return source.mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
+    return source.mapInArrow(run, f"row {docs.schema.simpleString()}, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` without null texts and texts that hold no letter, and without those like no known language.
-
-    The last are texts that share too few n-grams with every language for any regression value above 0.
-    """
-    predicted = identify_languages(docs, model)
-    rejected = predicted.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") <= 0)).select("doc_id").distinct()
-    if model is None:
-        return docs.where(has_letter(F.col("text")))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(rejected, rows["id"].eqNullSafe(rejected["doc_id"]), "left_anti").select("row.*")
+    """``docs`` without the rows whose language cannot be told (``und``); without a model, none can."""
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,4 +186,5 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     held_out = holdout(F.col("doc_id"), 4, 2)
     model = train_language_model(docs.where(~held_out))
-    return identify_languages(docs, model).select("doc_id", holdout(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score")
+    found = identify_languages(docs.select("doc_id", "text"), model).select("row.doc_id", "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
