@@ -161,10 +161,13 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the largest id; all columns stay."""
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("text_sha256"), F.col("doc_id").cast("long").alias("id"))
-    owners = duplicate_owners(docs)
-    same = (rows["text_sha256"] == owners["text_sha256"]) & rows["id"].eqNullSafe(owners["keep_id"])
-    return rows.join(owners, same, "left_semi").dropDuplicates(["text_sha256", "id"]).select("row.*")
+    none = -(1 << 63)  # plain equality on both keys lets one exchange serve the join and the last step
+    rows = docs.select(
+        F.struct("*").alias("row"), text_digest().alias("text_sha256"), F.coalesce(F.col("doc_id").cast("long"), F.lit(none)).alias("id")
+    )
+    owners = duplicate_owners(docs).select("text_sha256", F.coalesce("keep_id", F.lit(none)).alias("id"))
+    keys = ["text_sha256", "id"]
+    return rows.join(owners, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
