@@ -140,12 +140,9 @@ def set_identity(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def sketch_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """A row for each document and band: the set's size and identity, block keys and parity sketch.
-
-    ``own`` marks one row of each document.
-    """
+    """A row for each document (``node``) and band: the set's size and identity, block keys and parity sketch."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n", "id_a", "id_b", "own", "band", "keys", "sketch"]
+    names = ["node", "n", "id_a", "id_b", "band", "keys", "sketch"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
@@ -154,26 +151,35 @@ def sketch_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 codes, first = shingle_sets(values, offsets, size)
                 a, b = set_identity(codes, first)
                 owner, band, keys, n_keys, sketch, width = sketch_sets(codes, first, bands)
-                empty = np.flatnonzero(np.diff(first) == 0)  # a row without band or keys
-                rows = np.concatenate([owner, empty])
-                own = (np.arange(len(rows)) < j - i - len(empty)) | (np.arange(len(rows)) >= len(owner))
-                pad = lambda x: np.concatenate([x, np.zeros(len(empty), x.dtype)])
                 columns = [
-                    batch.column("doc_id").slice(i, j - i).take(pa.array(rows)),
-                    *(pa.array(x[rows], pa.int64()) for x in (np.diff(first), a, b)),
-                    pa.array(own),
-                    pa.array(pad(band), pa.int32()),
-                    long_lists(keys, pad(n_keys)),
-                    long_lists(sketch, pad(width)),
+                    batch.column("doc_id").slice(i, j - i).take(pa.array(owner)),
+                    *(pa.array(x[owner], pa.int64()) for x in (np.diff(first), a, b)),
+                    pa.array(band, pa.int32()),
+                    long_lists(keys, n_keys),
+                    long_lists(sketch, width),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    kind = f"doc_id {id_type}, n long, id_a long, id_b long, own boolean, band int, keys array<long>, sketch array<long>"
+    kind = f"node {id_type}, n long, id_a long, id_b long, band int, keys array<long>, sketch array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, kind)
 
 
+def identify_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n`` (shingles) and the identity of each document's shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, values, offsets in slices(batch.column("text")):
+                codes, first = shingle_sets(values, offsets, size)
+                columns = [pa.array(x, pa.int64()) for x in (np.diff(first), *set_identity(codes, first))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, j - i), *columns], ["doc_id", "n", "id_a", "id_b"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n long, id_a long, id_b long")
+
+
 def shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and its sorted ``shingles`` for the documents that stand for a set in ``nodes``."""
+    """``node`` and its sorted ``shingles`` for the documents that stand for a set in ``nodes``; repeated rows repeat."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +192,7 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").select("node", "text", "id_a", "id_b")
     found = texts.mapInArrow(run, f"node {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>, same boolean")
-    return found.where("same").dropDuplicates(["node"]).drop("same")
+    return found.where("same").drop("same")
 
 
 HAMMING = "aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
@@ -209,12 +215,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Rows that share an id count as one document. A row without an id belongs to the component of
     its text but never names one.
     """
-    sketched = stored(sketch_documents(docs, size, percent), "sketches")
-    sets = sketched.where("n > 0").groupBy("id_a", "id_b", "band").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
-    )
-    sets = stored(sets, "shingle_sets")
-    named = sets.where(F.col("node").isNotNull())
+    every = stored(identify_sets(docs, size), "shingle_sets")
+    same = ["id_a", "id_b"]
+    nodes = every.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("node"))
+    # Documents with equal sets stand behind the smallest of them; the others are left out from here on.
+    others = every.join(nodes, same).where("doc_id != node").select(F.col("doc_id").alias("node"), *same).distinct()
+    sketched = sketch_documents(docs.where("doc_id is not null"), size, percent)
+    named = stored(sketched.join(others, ["node", *same], "left_anti"), "sketches")
 
     block = named.select("node", "band", F.explode("keys").alias("key"))
     shared = block.withColumn("leader", F.min("node").over(Window.partitionBy("key"))).where("node != leader")
@@ -243,9 +250,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(joined.union(more_links))
-    groups = named.select("id_a", "id_b", "node").distinct().join(final, "node", "left")
-    groups = groups.select("id_a", "id_b", F.coalesce("component", "node").alias("component_id"))
-    rows = sketched.where("own").select("doc_id", "n", "id_a", "id_b").join(groups, ["id_a", "id_b"], "left")
+    groups = nodes.join(final, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    rows = every.join(groups, same, "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
