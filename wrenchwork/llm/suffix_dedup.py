@@ -13,8 +13,9 @@ suffixes, and a second pass lays out each group's order. No suffix is ever renam
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from wrenchwork.llm.hashing import range_codes, running_codes, slices
 
 LENGTH = 50
 ANCHOR = 16
-FLANK = (LENGTH - ANCHOR) // 2
+#: Bytes by which the flanks that are compared before sorting grow.
+FLANK_STEP = 5
 #: Different contexts of one anchor that are sorted in one suffix array; an anchor with more is grouped by run.
 CROWD = 2000
 
@@ -96,43 +98,70 @@ def suffix_array(text: list[int]) -> list[int]:
 def related(contexts: list[bytes], anchors: list[int]) -> list[int]:
     """Contexts that can share a run with another one of the same anchor.
 
-    A run reaches at least ``FLANK`` bytes beyond its anchor on one side, so it takes an equal flank there.
+    A run takes ``LENGTH - ANCHOR`` bytes from both sides of its anchor together. However they are
+    divided, two contexts with an equal run agree on one of a few flanks at least.
     """
-    left = [c[a - FLANK : a] if a >= FLANK else None for c, a in zip(contexts, anchors, strict=True)]
-    right = [c[a + ANCHOR : a + ANCHOR + FLANK] for c, a in zip(contexts, anchors, strict=True)]
-    lefts, rights = Counter(left), Counter(right)
-    return [k for k, (x, y) in enumerate(zip(left, right, strict=True)) if x and lefts[x] > 1 or len(y) == FLANK and rights[y] > 1]
+    beside = LENGTH - ANCHOR
+    found: set[int] = set()
+    for left in range(0, beside + 1, FLANK_STEP):
+        right = max(beside - left - FLANK_STEP + 1, 0)
+        seen: dict[bytes, int] = {}
+        for k, (context, at) in enumerate(zip(contexts, anchors, strict=True)):
+            if at >= left and len(context) >= at + ANCHOR + right:
+                other = seen.setdefault(context[at - left : at + ANCHOR + right], k)
+                if other != k:
+                    found.update((other, k))
+    return sorted(found)
+
+
+def agreement(parts: list[bytes]) -> tuple[int, int]:
+    """How many first bytes all parts have in common, and how many some two of them have at most."""
+    ordered = sorted(parts)
+    lengths = [len(commonprefix(pair)) for pair in pairwise(ordered)]
+    return min(lengths), max(lengths)
 
 
 def run_owners(contexts: list[bytes], anchors: list[int], owners: list[int]) -> list[list[int]]:
     """For each context the smallest owner of each of its runs of ``LENGTH`` bytes.
 
-    The contexts are those of one anchor, which stands at ``anchors`` in them.
+    The contexts are those of one anchor, which stands at ``anchors`` in them. Every run holds the
+    anchor, so the anchor and what all contexts have after it are sorted as one symbol, and bytes
+    farther out than any two contexts agree are left out.
     """
-    every = [[owner] * (len(c) - LENGTH + 1) for c, owner in zip(contexts, owners, strict=True)]
+    found = [[owner] * (len(c) - LENGTH + 1) for c, owner in zip(contexts, owners, strict=True)]
     chosen = related(contexts, anchors)
     if len(chosen) < 2:
-        return every
-    contexts, owners, found = ([x[k] for k in chosen] for x in (contexts, owners, every))
-    text = [v for c in contexts for v in (*(b + 2 for b in c), 1)] + [0]
-    joined = b"\0".join(contexts)
-    where = [(k, i) if i <= len(c) - LENGTH else None for k, c in enumerate(contexts) for i in range(len(c) + 1)]
-    equal: list[tuple[int, int]] = []
+        return found
+    before = agreement([contexts[k][: anchors[k]][::-1] for k in chosen])[1]
+    common, after = agreement([contexts[k][anchors[k] + ANCHOR :] for k in chosen])
+    text: list[int] = []
+    where: list[tuple[int, int] | None] = []
+    for k in chosen:
+        context, at = contexts[k], anchors[k]
+        first, stop = max(at - before, 0), at + ANCHOR
+        rest = context[stop + common : stop + after]
+        text += [*(b + 3 for b in context[first:at]), 2, *(b + 3 for b in rest), 1]
+        where += [(k, i) if i < len(found[k]) else None for i in range(first, at + 1)]
+        where += [None] * (len(rest) + 1)
+    text.append(0)
+    where.append(None)
+
+    runs: list[list[tuple[int, int]]] = []
     last = b""
-    for start in [*suffix_array(text), len(where)]:
-        at = where[start] if start < len(where) else None
-        if at is None and start != len(where):
+    for place in (where[start] for start in suffix_array(text)):
+        if place is None:
             continue
-        run = joined[start : start + LENGTH]
-        if run != last or at is None:
-            if len(equal) > 1:
-                least = min(owners[k] for k, _ in equal)
-                for k, i in equal:
-                    found[k][i] = least
-            equal, last = [], run
-        if at is not None:
-            equal.append(at)
-    return every
+        k, i = place
+        run = contexts[k][i : i + LENGTH]
+        if run != last:
+            runs.append([])
+            last = run
+        runs[-1].append(place)
+    for equal in runs:
+        least = min(owners[k] for k, _ in equal)
+        for k, i in equal:
+            found[k][i] = least
+    return found
 
 
 def find_anchors(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -265,7 +294,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), text)
-    spans = repeated_spans(texts.where("doc is not null"))
+    spans = stored(repeated_spans(texts.where("doc is not null")), "repeated_spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
