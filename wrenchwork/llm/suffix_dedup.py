@@ -278,7 +278,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     of_doc = contexts.where("different > 1").groupBy("place.doc").agg(wanted)  # no more than the document is long
     cut = F.expr(f"substring(text, start + 1, runs + {LENGTH - 1})").alias("bytes")
     read = docs.join(of_doc, "doc").select("doc", "text", F.inline("wanted"))
-    owned = context_owners(read.select("key", "context", cut, "at", F.col("doc").alias("owner"), "different"))
+    owned = stored(context_owners(read.select("key", "context", cut, "at", F.col("doc").alias("owner"), "different")), "context_owners")
 
     earlier = shared.join(owned.union(alone), ["key", "context"]).where("owner < doc")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop"))
