@@ -36,6 +36,17 @@ def test_vat_return_pushes_dates_and_prunes_columns(spark, small_dir):
     assert "ReadSchema: struct<date_issued:date,subtotal:decimal(10,2)>" in plan
 
 
+def test_top_customers_are_named_without_shuffling_all_customers(spark, small_dir):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = _plan(listings.run_top_customers_by_revenue(spark, small_dir))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_lookup_finds_and_reports_missing(spark, small_dir):
     from wrenchwork.operators.search import lookup
     from wrenchwork.sources.tables import Tables

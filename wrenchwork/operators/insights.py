@@ -110,7 +110,8 @@ def top_customers_by_revenue(invoices: DataFrame, customers: DataFrame, k: int =
     """The k customers with the highest paid revenue, ranked 1..k (ties by customer id).
 
     ``orderBy().limit(k)`` plans as a per-partition top-k and a merge of k rows per partition,
-    so nothing is sorted globally; the k winners are then named with a broadcast join.
+    so nothing is sorted globally. Customers are cut down to the k winners by a broadcast join
+    before the names are attached, so they are never shuffled.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -125,9 +126,8 @@ def top_customers_by_revenue(invoices: DataFrame, customers: DataFrame, k: int =
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), "customer_id")).cast("int")
     )
-    return names.join(F.broadcast(ranked), "customer_id", "right").select(
-        "rank", "customer_id", "customer_name", "revenue"
-    )
+    winners = names.join(F.broadcast(ranked.select("customer_id")), "customer_id")
+    return ranked.join(winners, "customer_id", "left").select("rank", "customer_id", "customer_name", "revenue")
 
 
 def invoice_job_mismatch(invoices: DataFrame, jobs: DataFrame) -> DataFrame:
