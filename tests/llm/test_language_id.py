@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from wrenchwork.llm.frames import holdout
 from wrenchwork.llm.hashing import text_buffers
 from wrenchwork.llm.language_id import identify_languages, keep_identified, ngram_presence, train_language_model
@@ -54,3 +55,8 @@ def test_odd_rows(labelled, odd_docs, no_docs):
     assert sorted(r.doc_id or 0 for r in keep_identified(odd_docs, model).collect()) == [0, 3, 4, 4, 8]
     assert keep_identified(odd_docs, model).columns == odd_docs.columns
     assert train_language_model(no_docs) is None
+
+
+def test_pipeline_stage_keeps_a_corpus_without_labels(spark, make_docs):
+    docs = make_docs([(1, "a clean text"), (2, "Ещё один"), (3, "12 34"), (4, None), (None, "no id")], lang=None)
+    assert sorted(r.doc_id or 0 for r in identify_language(spark, docs, "").collect()) == [0, 1, 2]

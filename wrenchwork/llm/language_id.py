@@ -177,7 +177,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` without the rows whose language cannot be told (``und``); without a model, none can."""
+    """``docs`` without the rows whose language cannot be told (``und``).
+
+    Without a model no language is told apart, so every text with a letter stays.
+    """
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
     return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
