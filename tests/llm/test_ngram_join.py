@@ -84,3 +84,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 6, 7, 8]
     assert near_duplicates(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
+
+
+def test_texts_without_an_id_or_with_a_shared_one_are_told_apart(make_docs):
+    text = lambda word, *more: " ".join([*(f"{word}{i}" for i in range(60)), *more])
+    rows = [
+        (1, text("a")),
+        (5, text("a", "more")),  # shares its id with the next, which is like no other
+        (5, text("b")),
+        (None, text("a", "else")),
+        (None, text("c")),
+        (None, text("c", "more")),
+        (None, None),
+    ]
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(make_docs(rows)).collect()]
+    assert rows[0] in kept and rows[2] in kept and rows[6] in kept
+    assert len(kept) == 4 and len({rows[4], rows[5]} & set(kept)) == 1

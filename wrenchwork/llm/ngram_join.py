@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wrenchwork.llm.components import connected_components
@@ -256,11 +256,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
+def document_key(docs: DataFrame) -> Column:
+    """What tells the documents apart: the id where every row has its own, else id and text code, rows without id last."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return F.col("doc_id")
+    code = F.xxhash64(F.coalesce("text", F.lit("")))
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), code.alias("code"))
+
+
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates(docs, size, percent)
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Different texts are different documents, even if they share an id or have none. A document
+    without an id stays only if no other of its group has one. Rows that repeat both id and text
+    are the same document and stay or go together.
+    """
+    key = document_key(docs)
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, percent)
     dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("doc_id"))
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
