@@ -211,7 +211,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Texts are linked when their sets of ``size``-word shingles (words parted by white space, ASCII
     letters in lower case) have a Jaccard similarity of ``percent`` or more. ``component_id`` is the
-    smallest id reachable over links. Null texts and texts without words are linked with nothing.
+    smallest id reachable over links. The links themselves are not given, and not all are verified:
+    pairs within a component that is already connected are left out. Null texts and texts without words are linked with nothing.
     Rows that share an id count as one document. A row without an id belongs to the component of
     its text but never names one.
     """
