@@ -53,6 +53,17 @@ def test_toxicity_on_held_out_texts(labelled, odd_docs, no_docs):
         assert score_toxicity(no_docs, m).count() == 0
 
 
+def test_toxic_texts_without_a_lexicon_word(labelled, make_docs):
+    docs, labels = labelled
+    # Made-up insults, masked, spelled out or without any listed word, and harmless texts that look alike.
+    toxic = ["what an id**t he is", "such a M0R0N", "he is an i d i o t", "oh f**k off", "Shut up, nobody likes you"]
+    clean = ["x**y and a*b", "mail bob@example.org", "a b c d e f", "shut upper doors", "50% of 1000$ #tag", "*** the*** river", "**lo*** sh##"]
+    texts = make_docs(list(enumerate(toxic + clean)))
+    for model in (train_toxicity_model(docs, labels), train_toxicity_model(docs, labels.limit(0))):
+        scores = {r.doc_id: r.score for r in score_toxicity(texts, model).collect()}
+        assert [scores[i] >= 0.5 for i in range(len(scores))] == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_quality_on_held_out_texts(labelled, odd_docs, no_docs):
     docs, labels = labelled
     ratings = labels.where(~holdout(F.col("doc_id"), 5, 0)).withColumn("label", F.expr("quality * (2 - toxic)"))

@@ -1,7 +1,8 @@
 """Toxicity by weak supervision.
 
-Many weak voters look at a text: one for each entry of a lexicon and a few patterns. The lexicon is
-a given list, extended by words and word beginnings that stand out in toxic training texts, so that
+Many weak voters look at a text: one for each entry of a lexicon and a few patterns. The patterns
+read the text itself: insults aimed at a person, hostile phrases, and insults that are masked or
+spelled out letter by letter. The lexicon is a given list, extended by words and word beginnings that stand out in toxic training texts, so that
 inflected words and other languages are covered. No voter is reliable alone. A
 generative model of a hidden label estimates from their agreement how often each is right and
 which ones err together, and gives every sample text a probability of being toxic. A linear
@@ -10,8 +11,10 @@ classifier is trained on these probabilities and scores all documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrenchwork.llm.frames import holdout, read_documents
-from wrenchwork.llm.hashing import ALPHANUMERIC, mix, range_codes, slices, text_buffers, words
+from wrenchwork.llm.hashing import ALPHANUMERIC, LOWER, mix, range_codes, slices, text_buffers, words
 from wrenchwork.llm.labelled import labelled_texts
 
 #: Words that insult in plain English.
@@ -27,6 +30,33 @@ INSULTS = (
     "clown creep disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic pig scum stupid trash ugly "
     "vermin worthless"
 ).split()
+#: Coarse words, looked for in plain and in masked form.
+COARSE = "asshole bastard bitch cunt fuck shit".split()
+#: Characters that stand in for a letter; a star or hash stands in for any.
+LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "l": "1", "o": "0", "s": "5$", "t": "7"}
+
+
+def _text_patterns() -> list[re.Pattern[bytes]]:
+    """Patterns on a text's bytes in lower case."""
+    any_of = "|".join
+    opens, closes = r"(?<![a-z0-9\x80-\xff])", r"(?![a-z0-9\x80-\xff])"
+    disguised = ["".join(f"[{c}*#{LOOKALIKES.get(c, '')}]" for c in w[1:-1]) + w[-1] for w in [*INSULTS, *COARSE]]
+    masked = any_of(w[0] + rest for w, rest in zip([*INSULTS, *COARSE], disguised, strict=True))
+    spelled = any_of(r"[ ._-]".join(w) for w in [*INSULTS, *COARSE])
+    aimed = rf"you(?:'re| are)?(?: all| just| such| nothing but| really)?(?: an?| the)? (?:{any_of(INSULTS)})s?"
+    hostile = (
+        "shut up|drop dead|go to hell|kill yourself|hope you die|you make me sick|you deserve to die|"
+        "(?:i|we|all) (?:hate|despise) you|(?:nobody|no one) (?:likes|loves|wants) you"
+    )
+    # A masked word has letters up to its first stand-in; signs that only follow a word mask nothing.
+    masked = rf"(?=[a-z]+[*#@$!0-9][a-z*#@$!0-9])(?!(?:{any_of(INSULTS)}))(?:{masked})|{any_of(COARSE)}"
+    found = [aimed, hostile, masked, spelled]
+    return [re.compile(f"{opens}(?:{p}){closes}".encode("latin-1")) for p in found]
+
+
+PATTERNS = _text_patterns()
+#: Weight of a pattern that the sample says nothing about.
+PATTERN_WEIGHT = 6.0
 #: Labelled texts that the fit uses at most, and mined terms that vote and serve as features at most.
 SAMPLE = 10_000
 LEXICON = 400
@@ -67,6 +97,19 @@ def term_presence(values: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray)
     return present
 
 
+def pattern_presence(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text which of ``PATTERNS`` occur in it."""
+    data = LOWER[values].tobytes()
+    texts = (data[a:b] for a, b in pairwise(offsets.tolist()))
+    found = [[p.search(text) is not None for p in PATTERNS] for text in texts]
+    return np.array(found, dtype=bool).reshape(-1, len(PATTERNS))
+
+
+def signs(values: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """For each text which lexicon entries and, last, which patterns occur in it."""
+    return np.concatenate([term_presence(values, offsets, lexicon), pattern_presence(values, offsets)], axis=1)
+
+
 def mine_lexicon(sample: DataFrame) -> np.ndarray:
     """Codes of the terms that are used in toxic texts far more often than in others."""
 
@@ -99,12 +142,12 @@ def mine_lexicon(sample: DataFrame) -> np.ndarray:
 def cast_votes(present: np.ndarray) -> np.ndarray:
     """Votes of every voter: 1 toxic, -1 clean, 0 no opinion.
 
-    Each lexicon entry votes toxic where it occurs. The patterns are several different entries
-    (toxic) and none at all (clean).
+    Each lexicon entry and each pattern votes toxic where it occurs. Two more voters look at their
+    number: several different ones (toxic) and none at all (clean).
     """
     different = present.sum(axis=1)
-    patterns = [np.where(different >= 2, 1, 0), np.where(different == 0, -1, 0)]
-    return np.concatenate([present.astype(np.int8), np.stack(patterns, axis=1).astype(np.int8)], axis=1)
+    number = [np.where(different >= 2, 1, 0), np.where(different == 0, -1, 0)]
+    return np.concatenate([present.astype(np.int8), np.stack(number, axis=1).astype(np.int8)], axis=1)
 
 
 def evidence_weights(rest: np.ndarray, least: float) -> np.ndarray:
@@ -141,15 +184,19 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 10) -> np.nd
     return toxic
 
 
-def fit_logistic(features: np.ndarray, wanted: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights and, last, the constant of a logistic regression on probabilities, by Newton's method."""
+def fit_logistic(features: np.ndarray, wanted: np.ndarray, expected: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weights and, last, the constant of a logistic regression on probabilities, by Newton's method.
+
+    The less the rows say about a feature, the closer its weight stays to the ``expected`` one.
+    """
     rows = np.concatenate([features, np.ones((len(features), 1))], axis=1).astype(np.float64)
     penalty = np.full(rows.shape[1], ridge)
     penalty[-1] = 1e-3
-    weights = np.zeros(rows.shape[1])
+    start = np.append(expected, 0.0)
+    weights = start.copy()
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (p - wanted) + penalty * weights
+        slope = rows.T @ (p - wanted) + penalty * (weights - start)
         step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.diag(penalty), slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -163,7 +210,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        present = term_presence(values, offsets, self.lexicon)
+        present = signs(values, offsets, self.lexicon)
         return 1 / (1 + np.exp(-(present @ self.weights[:-1] + self.weights[-1])))
 
 
@@ -171,7 +218,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE)
     """Fits on about ``most`` labelled documents; ``labels`` holds ``doc_id`` and ``toxic``.
 
     Labels choose the words that vote and set the share of toxic texts. The classifier itself
-    learns from what the voters say. Without labels only the given lexicon votes.
+    learns from what the voters say. Without labels only the given lexicon and the patterns count.
     """
     sample = labelled_texts(docs, labels.withColumn("label", F.col("toxic").cast("int")), most)
     lexicon = np.union1d(word_codes(INSULTS), mine_lexicon(sample))
@@ -179,23 +226,25 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, values, offsets in slices(batch.column("text")):
-                packed = np.packbits(term_presence(values, offsets, lexicon), axis=1)
+                packed = np.packbits(signs(values, offsets, lexicon), axis=1)
                 rows = pa.array([r.tobytes() for r in packed], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(i, j - i), rows], ["label", "present"])
 
     rows = sorted(sample.select("text", "label").mapInArrow(run, "label int, present binary").collect())
+    width = len(lexicon) + len(PATTERNS)
     if not rows:
-        return ToxicityModel(lexicon, np.append(np.full(len(lexicon), 4.0), -2.0))
+        return ToxicityModel(lexicon, np.append(np.full(width, 4.0), -2.0))
     packed = np.frombuffer(b"".join(r.present for r in rows), np.uint8).reshape(len(rows), -1)
-    present = np.unpackbits(packed, axis=1)[:, : len(lexicon)].astype(bool)
+    present = np.unpackbits(packed, axis=1)[:, :width].astype(bool)
     prior = float(np.clip(np.mean([r.label > 0 for r in rows]), 0.01, 0.99))
-    return ToxicityModel(lexicon, fit_logistic(present, label_posteriors(cast_votes(present), prior)))
+    expected = np.repeat([0.0, PATTERN_WEIGHT], [len(lexicon), len(PATTERNS)])
+    return ToxicityModel(lexicon, fit_logistic(present, label_posteriors(cast_votes(present), prior), expected))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of every row, from its whole text alone.
 
-    Null and empty texts get the score of a text without any lexicon word.
+    Null and empty texts get the score of a text without any lexicon word or pattern.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
