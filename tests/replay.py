@@ -250,8 +250,8 @@ def estimate_totals(requests: pd.DataFrame, customers, vehicles, staff) -> dict:
         if staff_id is not None and staff_id not in st:
             continue
         target = r.target_id if isinstance(r.target_id, str) else None
-        if target is not None and target in seen:
-            continue  # a second create for one id; a missing id never clashes
+        if target is None or target in seen:
+            continue
         seen.add(target)
         n += 1
         raw = sum((number(s["rate"], "0.01") for s in p.get("services") or []), Decimal(0))
@@ -300,3 +300,31 @@ def receipts(requests: pd.DataFrame, inventory: pd.DataFrame) -> dict:
             for item, qty in matched:
                 out[item] = out.get(item, Decimal(0)) + qty
     return out
+
+
+def conversions(requests: pd.DataFrame, created: dict[int, str]) -> tuple[dict, dict]:
+    """seq -> (estimate id, discount, service lines, part lines) of accepted conversions, and every estimate's last status.
+
+    ``created`` maps the seq of each accepted create request to its estimate's id.
+    """
+    state, out = {}, {}
+    kinds = ("create_estimate", "revise_estimate", "convert_estimate")
+    for r in requests[requests.kind.isin(kinds)].drop_duplicates("seq").sort_values("seq").itertuples():
+        p = payload(r.payload)
+        if r.kind == "create_estimate" and r.seq in created:
+            state[r.target_id] = {
+                "status": "draft", "discount": number(p.get("discount") or 0, "0.01"),
+                "services": len(p.get("services") or []), "parts": len(p.get("parts") or []),
+            }
+        elif r.kind == "revise_estimate" and r.target_id in state and p is not None:
+            now = state[r.target_id]
+            now["status"] = p.get("status", now["status"])
+            if "discount" in p:
+                now["discount"] = number(p["discount"], "0.01")
+            now.update({k: len(p[k]) for k in ("services", "parts") if p.get(k) is not None})
+        elif r.kind == "convert_estimate" and r.target_id in state:
+            now = state[r.target_id]
+            if now["status"] != "converted":
+                out[r.seq] = (r.target_id, now["discount"], now["services"], now["parts"])
+            now["status"] = "converted"
+    return out, {k: v["status"] for k, v in state.items()}

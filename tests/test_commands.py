@@ -149,12 +149,6 @@ def test_estimates_price_and_number_in_order(spark, small_dir):
     rows = created.estimates.orderBy("create_seq").collect()
     assert [r.est_num for r in rows] == [f"EST-{i:05d}" for i in range(1, len(rows) + 1)]
     assert all(r.status == "draft" and r.grand_total == r.subtotal + r.tax_amount for r in rows)
-    revised = est.revise_estimates(created.estimates, t["requests"]).estimates
-    converted = est.convert_estimates(revised, t["requests"])
-    conv = converted.conversions.collect()
-    assert len({r.estimate_id for r in conv}) == len(conv)
-    statuses = {r.id: r.status for r in converted.estimates.collect()}
-    assert all(statuses[r.estimate_id] == "converted" for r in conv)
 
 
 def test_deletes_match_replay(spark, data_dir):

@@ -111,8 +111,8 @@ def run_void_invoices(spark: SparkSession, tables_dir: str, out_dir: str | None
     return outcomes
 
 
-def _estimates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, Tables]:
-    """Created and revised estimates, written once and read back for the later steps."""
+def _estimates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame, Tables]:
+    """Estimates as created and as revised, written once and read back for the later steps."""
     t = Tables(spark, tables_dir)
     created = est.create_estimates(t["customers"], t["vehicles"], t["staff"], t["requests"])
     created_df = _write_read(spark, created.estimates, out, "created_estimates")
@@ -120,7 +120,7 @@ def _estimates(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFram
     revised = est.revise_estimates(created_df, t["requests"])
     revised_df = _write_read(spark, revised.estimates, out, "estimates")
     write_table(revised.rejects, out, "revise_rejects")
-    return revised_df, t
+    return created_df, revised_df, t
 
 
 def run_create_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def run_create_estimates(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def run_revise_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "revise_estimates", out_dir)
-    estimates, _ = _estimates(spark, tables_dir, out)
+    _, estimates, _ = _estimates(spark, tables_dir, out)
     services, parts = est.estimate_line_tables(estimates)
     write_table(services, out, "estimate_services")
     write_table(parts, out, "estimate_parts")
@@ -149,8 +149,8 @@ def run_revise_estimates(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def run_convert_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "convert_estimates", out_dir)
-    estimates, t = _estimates(spark, tables_dir, out)
-    result = est.convert_estimates(estimates, t["requests"])
+    created, revised, t = _estimates(spark, tables_dir, out)
+    result = est.convert_estimates(created, revised, t["requests"])
     conversions = _write_read(spark, result.conversions, out, "conversions")
     write_table(result.jobs, out, "new_jobs")
     write_table(result.job_services, out, "new_job_services")
@@ -162,15 +162,15 @@ def run_convert_estimates(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def run_estimate_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "estimate_documents", out_dir)
-    estimates, t = _estimates(spark, tables_dir, out)
+    _, estimates, t = _estimates(spark, tables_dir, out)
     return est.estimate_documents(estimates, t["customers"], t["vehicles"])
 
 
 def run_estimate_status_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, "estimate_status_summary", out_dir)
-    estimates, t = _estimates(spark, tables_dir, out)
-    converted = est.convert_estimates(estimates, t["requests"]).estimates
-    return est.estimate_status_summary(converted)
+    created, revised, t = _estimates(spark, tables_dir, out)
+    conversions = est.convert_estimates(created, revised, t["requests"]).conversions
+    return est.estimate_status_summary(revised, conversions)
 
 
 def run_apply_stock_movements(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

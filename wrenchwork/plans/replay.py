@@ -70,8 +70,9 @@ def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str |
 
     # estimates and conversions
     created = est.create_estimates(t["customers"], t["vehicles"], t["staff"], requests).estimates
-    revised = durable(est.revise_estimates(durable(created, "created_estimates"), requests).estimates, "revised_estimates")
-    converted = est.convert_estimates(revised, requests)
+    created = durable(created, "created_estimates")
+    revised = durable(est.revise_estimates(created, requests).estimates, "revised_estimates")
+    converted = est.convert_estimates(created, revised, requests)
 
     # stock: receipts and adjustments in one seq-ordered fold
     receipt = stk.receive_bills(t["inventory"], requests)
