@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wrenchwork.operators import stock as stk
 from wrenchwork.sources.requests import classify_requests
 from wrenchwork.sources.tables import Tables
-from wrenchwork.streaming import requests_ingest, stock_balances
+from wrenchwork.streaming import low_stock_alerts, requests_ingest, stock_balances
 
 
 def _split_log(spark, small_dir, scratch_dir, parts: int = 4) -> list[str]:
@@ -59,14 +63,48 @@ def test_ingest_survives_restarts(spark, small_dir, scratch_dir):
     assert got == want
 
 
-def test_files_in_any_order_lose_nothing(spark, small_dir, scratch_dir):
+def _alerts(inventory, requests) -> list[tuple]:
+    """Alerts of the batch ledger: each applied movement against the balance before it."""
+    before = F.coalesce(F.lag("qty_after").over(Window.partitionBy("item_id").orderBy("seq")), "qty")
+    levels = inventory.select(F.col("id").alias("item_id"), "qty", "reorder_qty")
+    moved = stk.stock_movements(inventory, requests).join(levels, "item_id").withColumn("before", before)
+    falls = moved.where("outcome = 'applied' and before > reorder_qty and qty_after <= reorder_qty")
+    times = requests.select("seq", "ts").distinct()
+    return sorted(map(tuple, falls.join(times, "seq").select("seq", "item_id", "ts", "qty_after", "reorder_qty").collect()))
+
+
+def test_streams_equal_the_batch_result_in_any_file_order(spark, small_dir, scratch_dir):
     staged = _split_log(spark, small_dir, scratch_dir)
-    source, inventory = f"{scratch_dir}/source", Tables(spark, small_dir)["inventory"]
+    t = Tables(spark, small_dir)
+    source, inventory = f"{scratch_dir}/source", t["inventory"]
     for i in (3, 1, 0, 2):
         _publish(spark, staged[i], source, i)
         requests_ingest.start_requests_ingest(spark, source, f"{scratch_dir}/ingest").awaitTermination()
         stock_balances.start_stock_ledger(spark, source, inventory, f"{scratch_dir}/ledger").awaitTermination()
-    log = classify_requests(Tables(spark, small_dir)["requests"])
+        low_stock_alerts.start_alerts(spark, source, inventory, f"{scratch_dir}/alerts").awaitTermination()
+    log = classify_requests(t["requests"])
     assert sorted(map(tuple, requests_ingest.ingested(spark, f"{scratch_dir}/ingest").collect())) == sorted(map(tuple, log.collect()))
-    moved = sorted(r.seq for r in stock_balances.ledger_movements(spark, f"{scratch_dir}/ledger").collect())
-    assert moved == sorted(r.seq for r in log.where("kind = 'adjust_stock'").collect())
+    moved = sorted(map(tuple, stock_balances.ledger_movements(spark, f"{scratch_dir}/ledger").collect()))
+    assert moved == sorted(map(tuple, stk.apply_stock_movements(inventory, t["requests"]).movements.collect()))
+    alerts = sorted(map(tuple, low_stock_alerts.current_alerts(spark, f"{scratch_dir}/alerts").collect()))
+    assert alerts == _alerts(inventory, t["requests"]) and alerts
+
+
+def test_late_movements_redo_only_what_they_change():
+    """Blocks fed in any order end as if all had come in order."""
+    draw = random.Random(4)
+    moves = np.zeros(400, stock_balances.MOVES)
+    moves["seq"], moves["outcome"] = np.arange(400), stock_balances.OPEN
+    moves["action"] = [draw.choice([0, 0, 1, 1, 1, 2, 5]) for _ in moves]
+    moves["qty"] = [draw.randrange(9) for _ in moves]
+    expected = moves.copy()
+    stock_balances.carry_balance(expected, 7, again=False)
+    held = np.zeros(0, stock_balances.MOVES)
+    order = draw.sample(range(400), 400)
+    for i in range(0, 400, 23):
+        held = stock_balances.merge_moves(held, moves[order[max(i - 5, 0) : i + 23]])
+        changed, _ = stock_balances.carry_balance(held, 7, again=False)
+        assert len(changed) <= len(held) and (held["outcome"] != stock_balances.OPEN).all()
+    assert (held == expected).all()
+    _, moved_on = stock_balances.carry_balance(held, 7, again=True)
+    assert not moved_on

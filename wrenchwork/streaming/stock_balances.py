@@ -1,11 +1,14 @@
-"""A continuously updated stock ledger from the adjustment stream.
-
-Redelivered copies are dropped by ``seq`` first, so each movement counts once across batches and
-restarts. Movements are then keyed by item and folded with ``applyInPandasWithState``. The state of
-an item is two numbers, its balance in exact thousandths and how many movements it has had, so it
-never grows with the history. Opening balances come from a stream-static join with the inventory
-table. Rows of a micro-batch are applied in seq order, and one that arrives after later ones applies
-on arrival. Balances never expire, so there is no timeout or watermark.
+"""A continuously updated stock ledger from the adjustment stream, exact in whatever order files arrive.
+
+Whether a removal is refused depends on everything before it, so a movement that arrives late can change
+the outcome of later ones. The state therefore keeps each item's movements, in blocks of consecutive
+``seq``s, together with what became of them. New movements are put into their blocks; then the balance is carried
+on from the first of them, and only until it meets a balance that was right already. Movements that came
+out differently are reported again with a higher ``version``, and the highest version counts.
+
+Blocks lie in RocksDB, on disk; at most one is in memory at a time, so neither a hot item nor a long history
+fills it. A redelivered ``seq`` is found in its block and counts once, across batches and restarts. Opening
+balances come from a stream-static join with the inventory table. Balances never expire.
 """
 
 from __future__ import annotations
@@ -13,75 +16,156 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from wrenchwork.schemas import MOVEMENT_TYPES
-from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, field, number, with_doc, is_object
+from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, field, is_object, number, with_doc
 from wrenchwork.session import output_dir
 from wrenchwork.sources.tables import read_table, write_table
 from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, read_request_stream, stream_folder
 
-# Ship the state function to Python workers by value.
+# Ship the state functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCALE = 1000
-OUTPUT_SCHEMA = "seq long, item_id string, outcome string, qty_after_milli long, position long"
-STATE_SCHEMA = "balance_milli long, applied long"
-
-
-def _ledger(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Applies one item's movements of a micro-batch in seq order against its stored balance."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    if state.exists:
-        balance, before = state.get
-    else:
-        balance, before = None, 0
-    seqs, items, outcomes, after = [], [], [], []
-    for seq, item, opening, pre, mtype, qty in zip(
-        pdf["seq"].tolist(), pdf["item_id"].tolist(), pdf["opening_milli"].tolist(),
-        pdf["pre"].tolist(), pdf["mtype"].tolist(), pdf["qty_milli"].tolist(),
-    ):
-        if opening is None or opening != opening:
-            seqs.append(seq), items.append(item), outcomes.append(NOT_FOUND), after.append(None)
-            continue
-        if balance is None:
-            balance = int(opening)
-        if pre is not None and pre == pre:
-            outcome = pre
-        elif mtype == "add":
-            balance += int(qty)
-            outcome = "applied"
-        elif mtype == "remove":
-            if balance >= int(qty):
-                balance -= int(qty)
-                outcome = "applied"
-            else:
-                outcome = "insufficient"
+#: Consecutive seqs whose movements of one item are kept together.
+BLOCK_SEQS = 1 << 16
+APPLIED, INSUFFICIENT, BAD_TYPE = "applied", "insufficient", "bad_type"
+OUTCOMES = (APPLIED, INSUFFICIENT, BAD_TYPE, BAD_PAYLOAD, NOT_FOUND)
+#: The outcome of a movement that has not been applied yet.
+OPEN = -1
+
+MOVES = np.dtype(
+    [("seq", "<i8"), ("ts", "<i8"), ("action", "i1"), ("qty", "<i8"), ("outcome", "i1"), ("before", "<i8"), ("after", "<i8")]
+)
+#: ``action`` is a place in ``MOVEMENT_TYPES``, or beyond them a place in ``OUTCOMES`` for a movement refused on sight.
+REFUSED = len(MOVEMENT_TYPES)
+
+OUTPUT_SCHEMA = (
+    "seq long, item_id string, ts timestamp_ntz, outcome string, before_milli long, after_milli long, version long, corrects boolean"
+)
+
+
+def merge_moves(known: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Both in seq order; a seq that is known already is not added again."""
+    _, first = np.unique(new["seq"], return_index=True)
+    new = new[first]
+    both = np.concatenate([known, new[~np.isin(new["seq"], known["seq"])]])
+    return both[np.argsort(both["seq"], kind="stable")]
+
+
+def carry_balance(moves: np.ndarray, balance: int, again: bool) -> tuple[np.ndarray, bool]:
+    """Applies movements in place, from the first open one on, or from the start if ``again``.
+
+    ``balance`` is the one before the block. Returns the places that came out otherwise than before, and whether
+    the last balance has changed.
+    """
+    is_open = moves["outcome"] == OPEN
+    start = 0 if again else int(np.argmax(is_open))
+    last_open = int(np.flatnonzero(is_open)[-1]) if is_open.any() else -1
+    if start:
+        balance = int(moves["after"][start - 1])
+    add, remove = MOVEMENT_TYPES.index("add"), MOVEMENT_TYPES.index("remove")
+    changed, rows = [], moves[start:]
+    old = zip(*(rows[c].tolist() for c in ("action", "qty", "outcome", "before", "after")))
+    for i, (action, qty, outcome, before, after) in enumerate(old, start):
+        if i > last_open and before == balance and outcome != OPEN:
+            return np.array(changed, dtype=np.int64), False
+        now, result = balance, 0
+        if action >= REFUSED:
+            result = action - REFUSED
+        elif action == add:
+            now += qty
+        elif action != remove:
+            now = qty
+        elif balance >= qty:
+            now -= qty
         else:
-            balance = int(qty)
-            outcome = "applied"
-        seqs.append(seq), items.append(item), outcomes.append(outcome), after.append(balance)
-    state.update((balance, before + len(seqs)))
-    yield pd.DataFrame(
-        {
-            "seq": seqs,
-            "item_id": items,
-            "outcome": outcomes,
-            "qty_after_milli": pd.array(after, dtype="Int64"),
-            "position": range(before, before + len(seqs)),
-        }
-    )
+            result = OUTCOMES.index(INSUFFICIENT)
+        if (result, balance, now) != (outcome, before, after):
+            changed.append(i)
+            moves[i]["outcome"], moves[i]["before"], moves[i]["after"] = result, balance, now
+        balance = now
+    return np.array(changed, dtype=np.int64), True
+
+
+class StockLedger(StatefulProcessor):
+    """One item's movements and balances."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.head = handle.getValueState("head", "opening long, version long")
+        self.blocks = handle.getMapState("blocks", "block long", "moves binary")
+
+    def _block(self, block: int) -> np.ndarray:
+        held = self.blocks.getValue((block,)) if self.blocks.containsKey((block,)) else None
+        return np.frombuffer(held[0], MOVES).copy() if held else np.zeros(0, MOVES)
+
+    def _receive(self, rows: pd.DataFrame) -> set[int]:
+        moves = np.zeros(len(rows), MOVES)
+        for name in ("seq", "ts", "action", "qty"):
+            moves[name] = rows[name].to_numpy()
+        moves["outcome"] = OPEN
+        place = moves["seq"] // BLOCK_SEQS
+        for block in np.unique(place).tolist():
+            self.blocks.updateValue((block,), (merge_moves(self._block(block), moves[place == block]).tobytes(),))
+        return set(np.unique(place).tolist())
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        opening, version = self.head.get() if self.head.exists() else (None, 0)
+        touched: set[int] = set()
+        for pdf in rows:
+            if opening is None:
+                opening = int(pdf["opening"].iloc[0])
+            touched |= self._receive(pdf)
+        self.head.update((opening, version + 1))
+        stored = sorted(k[0] for k in self.blocks.keys())
+        previous, again = None, False
+        for block in stored[stored.index(min(touched)) :]:
+            if not again and block not in touched:
+                continue
+            if not again:
+                at = stored.index(block)
+                previous = int(self._block(stored[at - 1])["after"][-1]) if at else opening
+            moves = self._block(block)
+            was_open = moves["outcome"] == OPEN
+            if not again and not was_open.any():
+                continue  # only redelivered copies
+            changed, again = carry_balance(moves, previous, again)
+            previous = int(moves["after"][-1])
+            self.blocks.updateValue((block,), (moves.tobytes(),))
+            if len(changed):
+                yield self._report(key[0], moves[changed], version, ~was_open[changed])
+
+    @staticmethod
+    def _report(item: str, moves: np.ndarray, version: int, corrects: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "seq": moves["seq"],
+                "item_id": item,
+                "ts": moves["ts"].astype("datetime64[us]"),
+                "outcome": [OUTCOMES[o] for o in moves["outcome"].tolist()],
+                "before_milli": moves["before"],
+                "after_milli": moves["after"],
+                "version": version,
+                "corrects": corrects,
+            }
+        )
 
 
 def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per adjust_stock request: outcome and balance after it (null for unknown items)."""
-    moves = with_doc(stream.filter(F.col("kind") == "adjust_stock").dropDuplicates(["seq"])).select(
+    """Outcome and balance before and after each ``adjust_stock`` request (null for unknown items), and corrections.
+
+    Of several rows of a ``seq`` the one with the highest ``version`` counts; ``corrects`` marks all but the first.
+    """
+    moves = with_doc(stream.filter(F.col("kind") == "adjust_stock")).select(
         "seq",
+        "ts",
         F.col("target_id").alias("item_id"),
         (~is_object("payload")).alias("bad"),
         field("type").alias("mtype"),
@@ -89,28 +173,40 @@ def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     # a repeated item id (invalid data) opens with its latest-created row, the same on every retry
     opening = inventory.groupBy(F.col("id").alias("item_id")).agg(F.max_by("qty", F.struct("created_at", "qty")).alias("opening"))
+    milli = lambda name: F.coalesce((F.col(name) * F.lit(_SCALE)).cast("long"), F.lit(0))
+    refused = lambda outcome: F.lit(REFUSED + OUTCOMES.index(outcome))
+    action = F.when(F.col("opening").isNull(), refused(NOT_FOUND)).when(F.col("bad") | F.col("qty").isNull(), refused(BAD_PAYLOAD))
+    for place, name in enumerate(MOVEMENT_TYPES):
+        action = action.when(F.col("mtype") == name, F.lit(place))
     checked = moves.join(opening, "item_id", "left").select(
+        F.coalesce("item_id", F.lit("")).alias("key"),
         "seq",
-        "item_id",
-        F.coalesce(F.col("item_id"), F.lit("")).alias("key"),
-        (F.col("opening") * F.lit(_SCALE)).cast("long").alias("opening_milli"),
-        F.when(F.col("opening").isNull(), F.lit(NOT_FOUND))
-        .when(F.col("bad") | F.col("qty").isNull(), F.lit(BAD_PAYLOAD))
-        .when(~F.coalesce(F.col("mtype").isin(*MOVEMENT_TYPES), F.lit(False)), F.lit("bad_type"))
-        .alias("pre"),
-        "mtype",
-        (F.col("qty") * F.lit(_SCALE)).cast("long").alias("qty_milli"),
-    )
-    folded = checked.groupBy("key").applyInPandasWithState(
-        _ledger, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts"),
+        action.otherwise(refused(BAD_TYPE)).alias("action"),
+        milli("qty").alias("qty"),
+        milli("opening").alias("opening"),
     )
+    folded = checked.groupBy("key").transformWithStateInPandas(StockLedger(), OUTPUT_SCHEMA, "Append", "None")
+    known = F.col("outcome") != NOT_FOUND
+    quantity = lambda name: F.when(known, (F.col(name).cast("decimal(20,0)") / F.lit(_SCALE)).cast("decimal(18,3)"))
     return folded.select(
-        "seq", "item_id", "outcome",
-        (F.col("qty_after_milli").cast("decimal(20,0)") / F.lit(_SCALE)).cast("decimal(18,3)").alias("qty_after"),
-        "position",
+        "seq", F.nullif("item_id", F.lit("")).alias("item_id"), "ts", "outcome",
+        quantity("before_milli").alias("qty_before"), quantity("after_milli").alias("qty_after"), "version", "corrects",
     )
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The row that counts for each ``seq``."""
+    kept = [c for c in rows.columns if c != "seq"]
+    return rows.groupBy("seq").agg(F.max_by(F.struct(*kept), "version").alias("row")).select("seq", "row.*")
+
+
+def start_stream(rows: DataFrame, path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Writes a stream's rows to Parquet files, each micro-batch exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
 def start_stock_ledger(
     spark: SparkSession,
     source: str,
@@ -120,33 +216,23 @@ def start_stock_ledger(
     available_now: bool = True,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Starts the ledger: every movement's outcome and balance into ``out_dir/movements``.
-
-    The parquet file sink commits each micro-batch exactly once; the state store keeps the
-    balances, both under the checkpoint.
-    """
-    writer = (
-        ledger_stream(read_request_stream(spark, source, max_files_per_trigger), inventory)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/movements")
-        .option("checkpointLocation", checkpoint_dir or f"{out_dir}/_checkpoint")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Starts the ledger: every movement's outcome and balance, and corrections, into ``out_dir/movements``."""
+    rows = ledger_stream(read_request_stream(spark, source, max_files_per_trigger), inventory)
+    return start_stream(rows, f"{out_dir}/movements", checkpoint_dir or f"{out_dir}/_checkpoint", available_now)
 
 
 def ledger_movements(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/movements").select("seq", "item_id", "outcome", "qty_after")
+    """What became of every movement that has arrived so far."""
+    return latest_versions(spark.read.parquet(f"{out_dir}/movements")).select("seq", "item_id", "outcome", "qty_after")
 
 
 def current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest balance of every item that has moved, from the movements committed so far."""
+    """The balance of every item that has moved, from the movements committed so far."""
     return (
-        spark.read.parquet(f"{out_dir}/movements")
+        ledger_movements(spark, out_dir)
         .filter(F.col("qty_after").isNotNull())
         .groupBy("item_id")
-        .agg(F.max_by("qty_after", "position").alias("qty"), F.max("seq").alias("last_seq"))
+        .agg(F.max_by("qty_after", "seq").alias("qty"), F.max("seq").alias("last_seq"))
     )
 
 
@@ -154,7 +240,7 @@ def run_stream_stock_balances(spark: SparkSession, tables_dir: str) -> DataFrame
     """Runs the ledger over the request log until it has caught up, writes the current balance
     per item into a new run folder, and returns every movement's outcome."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
-    out = stream_folder(spark, "stream_stock_balances", source)
+    out = stream_folder(spark, "stock_ledger", source)
     query = start_stock_ledger(
         spark, source, read_table(spark, tables_dir, "inventory"), out, max_files_per_trigger=CATCH_UP_FILES_PER_TRIGGER
     )
