@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from wrenchwork.schemas import TABLE_NAMES
+from wrenchwork.schemas import SCHEMAS
 from wrenchwork.session import build_session
 
 
@@ -43,7 +43,7 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def duck(small_dir):
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
     yield con
     con.close()

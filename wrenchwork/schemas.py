@@ -83,6 +83,11 @@ SCHEMAS: dict[str, StructType] = {
 # The twelve stored tables, in the order reports list them.
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Deliveries of supplier bill lines, kept by the warehouse beside the workshop's own tables.
+SCHEMAS["goods_receipts"] = _struct(
+    ("receipt_no", L), ("bill_id", S), ("line_id", S), ("received_on", D), ("qty", QTY), ("note", S), ("created_at", TS)
+)
+
 # Columns that must never be null, per table.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "customers": ("id", "name", "customer_type", "created_at"),
