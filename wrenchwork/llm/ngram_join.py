@@ -6,10 +6,11 @@ limited number of shingles. If the shingles are dealt over more blocks than that
 block is the same in both texts, and texts are joined on equal blocks. Texts are sketched per band
 of sizes, because the number of blocks depends on the size.
 
-Equal blocks give candidates. A block's members are first compared with its smallest member only.
-Once the links found so are gathered into components, members of different components are compared
-by sketch, inside the join. What passes is verified on the full shingle sets. So every link between
-components is found, while a group of thousands of near copies never yields all its pairs.
+Equal blocks give candidates. A block's members are first compared with one leader only, the member that
+meets most others over all its blocks: in a group of edited copies that is the text in their middle.
+Once the links found so are gathered into components, members outside a block's main component are
+compared with those of other components by sketch, inside the join. What passes is verified on the full shingle
+sets. So every link between components is found, while thousands of near copies never yield all their pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from wrenchwork.llm.hashing import NON_SPACE, mix, slices, words
 
 #: Each size band ends at this many times the end of the one before.
 BAND_GROWTH = 1.4
-#: 64-bit words of a sketch at most.
-SKETCH_WORDS = 64
+#: Bits of a sketch for each shingle, so that few differences cancel out, and its 64-bit words at most.
+SKETCH_BITS, SKETCH_WORDS = 8, 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,7 +77,7 @@ class Bands:
         most = np.array([differing(2 * e, percent) for e in ends])
         self.spare = np.where(most > 0, most // 8 + 1, 0)
         self.blocks = most + 1 + self.spare
-        self.sketch_words = np.clip(self.ends // 32, 1, SKETCH_WORDS)
+        self.sketch_words = np.clip(self.ends * SKETCH_BITS // 64, 1, SKETCH_WORDS)
 
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(set, band) for each band in which a set can have partners: its own, and the next if those can be larger."""
@@ -221,32 +222,43 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nodes = every.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("node"))
     # Documents with equal sets stand behind the smallest of them; the others are left out from here on.
     others = every.join(nodes, same).where("doc_id != node").select(F.col("doc_id").alias("node"), *same).distinct()
-    sketched = sketch_documents(docs.where("doc_id is not null"), size, percent)
-    named = stored(sketched.join(others, ["node", *same], "left_anti"), "sketches")
+    sketched = lambda rows: sketch_documents(rows, size, percent).join(others, ["node", *same], "left_anti")
+    named = docs.where("doc_id is not null")
 
-    block = named.select("node", "band", F.explode("keys").alias("key"))
-    shared = block.withColumn("leader", F.min("node").over(Window.partitionBy("key"))).where("node != leader")
-    shared = stored(shared, "shared_blocks")
-    members = shared.select("key", "band", "node").union(shared.select("key", "band", F.col("leader").alias("node")).distinct())
+    block = sketched(named).select("node", "band", F.explode("keys").alias("key"))
+    met = block.withColumn("met", F.count("*").over(Window.partitionBy("key"))).where("met > 1")
+    shared = stored(met, "shared_blocks")
+    members = shared.select("node").distinct()
+    sketches = stored(sketched(named.join(members, F.col("doc_id") == F.col("node"), "left_semi")).drop("keys"), "sketches")
+    shingles = stored(shingles_of(docs, sketches.select("node", *same).distinct(), size), "candidate_shingles")
 
-    identity = named.select("node", "id_a", "id_b").distinct()
-    shingles = stored(shingles_of(docs, members.select("node").distinct().join(identity, "node"), size), "candidate_shingles")
-
-    sketches = named.select("node", "band", "n", "sketch")
+    sketches = sketches.select("node", "band", "n", "sketch")
     close = F.expr(f"{HAMMING.format(a='sketch_a', b='sketch_b')} * {100 + percent} <= (n_a + n_b) * {100 - percent}")
     side = lambda df, c, *keep: df.select(*keep, *(F.col(x).alias(f"{x}_{c}") for x in df.columns if x not in keep))
 
-    pairs = shared.select(F.col("leader").alias("node_a"), F.col("node").alias("node_b"), "band").distinct()
+    central = shared.groupBy("node", "band").agg(F.sum("met").alias("met"))
+    leaders = shared.drop("met").join(central, ["node", "band"]).groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+    led = shared.join(leaders, "key").where("node != leader")
+    pairs = led.select(F.col("leader").alias("node_a"), F.col("node").alias("node_b"), "band").distinct()
     pairs = pairs.join(side(sketches, "a", "band"), ["node_a", "band"]).join(side(sketches, "b", "band"), ["node_b", "band"])
     as_pairs = lambda df: df.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     first_links = stored(verified(as_pairs(pairs.where(close)), shingles, percent), "first_links")
 
     components = connected_components(first_links)
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    per_key = Window.partitionBy("key")
-    spread = placed.withColumns({"low": F.min("component").over(per_key), "high": F.max("component").over(per_key)})
-    open_ = stored(spread.where("low < high").drop("low", "high").join(sketches, ["node", "band"]), "open_blocks")
-    others = side(open_, "a", "key").join(side(open_, "b", "key"), "key").where((F.col("component_a") < F.col("component_b")) & close)
+    placed = shared.join(components, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+    mains = (
+        placed.join(leaders, "key")
+        .groupBy("key")
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"),
+        )
+        .where("low < high")
+    )
+    open_ = stored(placed.join(mains.select("key", "main"), "key").withColumn("main", F.col("component") == F.col("main")), "open_blocks")
+    compared = open_.join(sketches, ["node", "band"])
+    apart = (F.col("component_a") < F.col("component_b")) | (F.col("main_b") & (F.col("component_a") != F.col("component_b")))
+    others = side(compared.where("not main"), "a", "key").join(side(compared, "b", "key"), "key").where(apart & close)
     more_links = verified(as_pairs(others), shingles, percent)
 
     joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
