@@ -246,16 +246,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     components = connected_components(first_links)
     placed = shared.join(components, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+    # The leader has been compared with all others, so a block is open only if those differ among themselves.
+    among = F.when(F.col("node") != F.col("leader"), F.col("component"))
     mains = (
         placed.join(leaders, "key")
-        .groupBy("key")
-        .agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main"),
-        )
+        .groupBy("key", "leader")
+        .agg(F.min(among).alias("low"), F.max(among).alias("high"), F.max(F.when(among.isNull(), F.col("component"))).alias("main"))
         .where("low < high")
     )
-    open_ = stored(placed.join(mains.select("key", "main"), "key").withColumn("main", F.col("component") == F.col("main")), "open_blocks")
+    waiting = placed.join(mains.select("key", "leader", "main"), "key").where("node != leader").drop("leader")
+    open_ = stored(waiting.withColumn("main", F.col("component") == F.col("main")), "open_blocks")
     compared = open_.join(sketches, ["node", "band"])
     apart = (F.col("component_a") < F.col("component_b")) | (F.col("main_b") & (F.col("component_a") != F.col("component_b")))
     others = side(compared.where("not main"), "a", "key").join(side(compared, "b", "key"), "key").where(apart & close)
