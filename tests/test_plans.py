@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wrenchwork.plans import listings, reporting
+from wrenchwork.plans import listings, maintenance, reporting
 
 REPORTS = [
     reporting.run_vat_return,
@@ -57,3 +57,15 @@ def test_lookup_finds_and_reports_missing(spark, small_dir):
     found, missing = lookup(customers, ids)
     assert found.count() == 3
     assert [r.id for r in missing.collect()] == ["no-such-id"]
+
+
+def test_a_new_load_replaces_the_tables_only_when_complete(spark, odd_dir, small_dir, scratch_dir):
+    with pytest.raises(FileNotFoundError):
+        maintenance.loaded_tables(spark, f"{scratch_dir}/tables")
+    size = lambda: maintenance.loaded_tables(spark, f"{scratch_dir}/tables")["customers"].count()
+    for folder in (small_dir, odd_dir):
+        counts = {r.table_name: r.rows for r in maintenance.run_load_workshop_tables(spark, folder, f"{scratch_dir}/tables").collect()}
+        assert size() == counts["customers"]
+    # a made-up run that stopped before its last table
+    spark.range(3).write.parquet(f"{scratch_dir}/tables/run-99991231T000000-0/customers.parquet")
+    assert size() == counts["customers"]

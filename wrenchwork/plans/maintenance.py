@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wrenchwork.operators import integrity as chk
 from wrenchwork.schemas import TABLE_NAMES
-from wrenchwork.session import output_dir
+from wrenchwork.session import latest_run, mark_complete, output_dir
 from wrenchwork.sources.documents import document_headers, document_lines
 from wrenchwork.sources.tables import Tables, read_table, write_table
 
@@ -25,9 +25,9 @@ def run_load_workshop_tables(
     """Reads the twelve raw tables with their declared schemas and writes them as typed tables.
 
     Invoices get their legacy tax defaults. Invoices and expenses are partitioned by month, so
-    report filters on a date prune whole folders when they also filter the month. Each run
-    writes a complete new run folder beneath ``out_dir`` (the latest run is the current set of
-    tables; nothing earlier is removed). Returns the row count written per table, read back.
+    report filters on a date prune whole folders when they also filter the month. Each run writes a
+    new folder beneath ``out_dir``; once all tables are there it replaces the earlier run as what
+    ``loaded_tables`` reads. Returns the row count written per table, read back.
     """
     out = output_dir(spark, "workshop_tables", out_dir)
     counts = []
@@ -41,9 +41,18 @@ def run_load_workshop_tables(
             partition = ["month"]
         path = write_table(df, out, name, partition)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    mark_complete(spark, out)
     return reduce(DataFrame.unionByName, counts)
 
 
+def loaded_tables(spark: SparkSession, out_dir: str) -> Tables:
+    """The tables of the last complete load into ``out_dir``."""
+    run = latest_run(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no complete load in {out_dir}")
+    return Tables(spark, run)
+
+
 def run_conform_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chk.conform_invoices(Tables(spark, tables_dir)["invoices"])
 

@@ -70,8 +70,8 @@ def new_run_id() -> str:
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of a job, beneath ``out_dir`` or the job's shared folder.
 
-    Nothing is ever overwritten or removed: a rerun writes a complete new run folder beside the
-    earlier ones, and the latest run (``latest_run``) is the current output.
+    Nothing is ever overwritten or removed: a rerun writes a new run folder beside the earlier ones.
+    Jobs whose output replaces the earlier one end with ``mark_complete``, from when on ``latest_run`` gives it.
     """
     base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/{job}"
     return f"{base}/{new_run_id()}"
@@ -82,12 +82,27 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}"
 
 
+#: Lies in a run folder once all of its tables are written.
+COMPLETE = "_COMPLETE"
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The store that holds ``path``, and a function that makes its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Makes a run the current output of its job. One small file decides, so no reader sees half a run."""
+    files, path = _file_system(spark, run)
+    files.create(path(f"{run}/{COMPLETE}")).close()
+
+
 def latest_run(spark: SparkSession, base: str) -> str | None:
-    """The newest run folder beneath ``base``, or None when no run has finished writing there."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """The newest complete run folder beneath ``base``, or None when no run has finished there."""
+    files, path = _file_system(spark, base)
+    if not files.exists(path(base)):
         return None
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("run-"))
-    return f"{base.rstrip('/')}/{runs[-1]}" if runs else None
+    names = (s.getPath().getName() for s in files.listStatus(path(base)))
+    runs = (f"{base.rstrip('/')}/{n}" for n in sorted(names, reverse=True) if n.startswith("run-"))
+    return next((r for r in runs if files.exists(path(f"{r}/{COMPLETE}"))), None)
