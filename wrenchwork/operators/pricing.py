@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrenchwork.functions.money import priced
+from wrenchwork.schemas import TERMINAL_STATUSES
 
 
 def line_sums(services: DataFrame, parts: DataFrame, parent: str) -> tuple[DataFrame, DataFrame]:
@@ -61,3 +62,22 @@ SELECT id, CAST(raw AS DECIMAL(10,2)) AS subtotal,
        CAST(CAST(raw AS DECIMAL(10,2)) + round_even(raw * 0.05, 2) AS DECIMAL(10,2)) AS grand_total
 FROM r
 """
+
+
+def unbilled_jobs(jobs: DataFrame, job_services: DataFrame, job_parts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Finished jobs worth something that no invoice names, with their current totals."""
+    billed = invoices.select(F.col("job_id").alias("id"))
+    open_ = jobs.where(F.col("status").isin(*TERMINAL_STATUSES)).join(billed, "id", "left_anti")
+    return (
+        open_.select("id", "customer_id", "status", "completed_at")
+        .join(job_totals(open_, job_services, job_parts).where("subtotal > 0"), "id")
+        .withColumnRenamed("id", "job_id")
+    )
+
+
+UNBILLED_JOBS_SQL = f"""
+SELECT j.id AS job_id, j.customer_id, j.status, j.completed_at, t.subtotal, t.tax_amount, t.grand_total
+FROM jobs j JOIN ({JOB_TOTALS_SQL}) t ON t.id = j.id
+WHERE j.status IN ('completed', 'invoiced', 'delivered') AND t.subtotal > 0
+  AND NOT EXISTS (SELECT 1 FROM invoices i WHERE i.job_id = j.id)
+"""

@@ -14,7 +14,7 @@ from wrenchwork.operators import documents as doc
 from wrenchwork.operators import insights as ins
 from wrenchwork.operators import matching as mat
 from wrenchwork.operators import search as srch
-from wrenchwork.operators.pricing import job_totals
+from wrenchwork.operators.pricing import job_totals, unbilled_jobs
 from wrenchwork.plans.params import FORECAST_HORIZON_DAYS, REPORT_DATE, TOP_K
 from wrenchwork.sources.tables import Tables
 
@@ -87,6 +87,11 @@ def run_job_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_totals(t["jobs"], t["job_services"], t["job_parts"])
 
 
+def run_unbilled_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return unbilled_jobs(t["jobs"], t["job_services"], t["job_parts"], t["invoices"])
+
+
 def run_match_bill_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return mat.match_bill_items(t["purchase_bills"], t["inventory"])
