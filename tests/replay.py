@@ -121,47 +121,53 @@ def void_invoices(requests: pd.DataFrame, invoices: pd.DataFrame) -> dict:
     return out
 
 
+HEADER_FIELDS = ("status", "priority", "department", "staff_id", "date_out", "notes", "diagnosis", "discount")
+
+
+def header_change(p: dict | None, staff_ids: set) -> dict | None:
+    """The fields that a job update sets, or None if it is refused."""
+    if p is None:
+        return None
+    ok = True
+    new = {}
+    for f in HEADER_FIELDS:
+        if f not in p:
+            continue
+        v = p[f]
+        if v is None:
+            if f in ("status", "priority", "discount"):
+                ok = False
+            new[f] = None
+        elif f == "discount":
+            d = number(v, "0.01")
+            ok &= d is not None
+            new[f] = d
+        elif f == "date_out":
+            try:
+                new[f] = dt.date.fromisoformat(v) if isinstance(v, str) and len(v) == 10 else None
+            except ValueError:
+                new[f] = None
+            ok &= new[f] is not None
+        elif not isinstance(v, str):
+            ok = False
+        else:
+            new[f] = v
+    for key in ("services", "parts"):
+        lst = p.get(key)
+        if lst is not None and not isinstance(lst, list):
+            ok = False
+    ok &= new.get("status", "pending") in STATUSES
+    ok &= new.get("priority", "normal") in ("normal", "urgent")
+    ok &= new.get("staff_id") is None or new["staff_id"] in staff_ids
+    return new if ok else None
+
+
 def job_updates(requests: pd.DataFrame, jobs: pd.DataFrame, staff: pd.DataFrame) -> dict:
-    fields = ("status", "priority", "department", "staff_id", "date_out", "notes", "diagnosis", "discount")
-    state = {r.id: {f: getattr(r, f) for f in fields} | {"completed_at": r.completed_at} for r in jobs.itertuples()}
+    state = {r.id: {f: getattr(r, f) for f in HEADER_FIELDS} | {"completed_at": r.completed_at} for r in jobs.itertuples()}
     staff_ids = set(staff.id)
     for r in distinct(requests, "update_job").itertuples():
-        job = state.get(r.target_id)
-        p = payload(r.payload)
-        if job is None or p is None:
-            continue
-        ok = True
-        new = {}
-        for f in fields:
-            if f not in p:
-                continue
-            v = p[f]
-            if v is None:
-                if f in ("status", "priority", "discount"):
-                    ok = False
-                new[f] = None
-            elif f == "discount":
-                d = number(v, "0.01")
-                ok &= d is not None
-                new[f] = d
-            elif f == "date_out":
-                try:
-                    new[f] = dt.date.fromisoformat(v) if isinstance(v, str) and len(v) == 10 else None
-                except ValueError:
-                    new[f] = None
-                ok &= new[f] is not None
-            elif not isinstance(v, str):
-                ok = False
-            else:
-                new[f] = v
-        for key in ("services", "parts"):
-            lst = p.get(key)
-            if lst is not None and not isinstance(lst, list):
-                ok = False
-        ok &= new.get("status", "pending") in STATUSES
-        ok &= new.get("priority", "normal") in ("normal", "urgent")
-        ok &= new.get("staff_id") is None or new["staff_id"] in staff_ids
-        if not ok:
+        job, new = state.get(r.target_id), header_change(payload(r.payload), staff_ids)
+        if job is None or new is None:
             continue
         if new.get("status") in TERMINAL and (job["completed_at"] is None or job["completed_at"] != job["completed_at"]):
             job["completed_at"] = r.ts.date()
@@ -169,6 +175,29 @@ def job_updates(requests: pd.DataFrame, jobs: pd.DataFrame, staff: pd.DataFrame)
     return state
 
 
+def status_periods(requests: pd.DataFrame, jobs: pd.DataFrame, staff: pd.DataFrame, invoices: pd.DataFrame) -> dict:
+    """job id -> [(status, seq of the request that began it)], with updates, invoicing and voids in one order."""
+    periods = {r.id: [(r.status, None)] for r in jobs.itertuples()}
+    live, staff_ids = dict(zip(invoices.id, invoices.job_id)), set(staff.id)
+    for r in requests.drop_duplicates("seq").sort_values("seq").itertuples():
+        job, status, p = r.target_id, None, payload(r.payload)
+        if r.kind == "void_invoice" and r.target_id in live:
+            job, status = live.pop(r.target_id), "completed"
+        elif r.kind == "update_job":
+            status = (header_change(p, staff_ids) or {}).get("status")
+        elif r.kind == "invoice_job" and p is not None and job in periods and job not in live.values():
+            day = p.get("date_issued")
+            try:
+                valid = day is None or bool(dt.datetime.strptime(day, "%Y-%m-%d"))
+            except (TypeError, ValueError):
+                valid = False
+            if valid:
+                live[f"new {r.seq}"], status = job, "invoiced"
+        if status and job in periods and periods[job][-1][0] != status:
+            periods[job].append((status, r.seq))
+    return periods
+
+
 def deletes(requests: pd.DataFrame, tables: dict[str, pd.DataFrame]) -> dict:
     """Delete requests one at a time with cascade, restrict and set-null rules."""
     rows = {name: set(df.id) for name, df in tables.items()}

@@ -12,6 +12,7 @@ import datetime as dt
 REPORT_DATE = dt.date(2024, 12, 31)
 TAX_YEAR = 2024
 TAX_MONTH = 2
+INACTIVE_SINCE = dt.date(2024, 1, 1)
 HORIZON_DAYS = 30
 FORECAST_HORIZON_DAYS = 90
 TOP_K = 10
@@ -43,4 +44,5 @@ def sql_params(
         "last": last.isoformat(),
         "period": f"{year:04d}-{month:02d}",
         "top_k": str(TOP_K),
+        "cutoff": INACTIVE_SINCE.isoformat(),
     }
