@@ -8,9 +8,9 @@ of sizes, because the number of blocks depends on the size.
 
 Equal blocks give candidates. A block's members are first compared with one leader only, the member that
 meets most others over all its blocks: in a group of edited copies that is the text in their middle.
-Once the links found so are gathered into components, members outside a block's main component are
-compared with those of other components by sketch, inside the join. What passes is verified on the full shingle
-sets. So every link between components is found, while thousands of near copies never yield all their pairs.
+Once the links found so are gathered into components, members outside a block's main component meet a few
+members of it, and what is still apart then is compared by sketch, inside the join. What passes is verified on the full
+shingle sets. So every link between components is found, while thousands of near copies never yield all their pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from wrenchwork.llm.hashing import NON_SPACE, mix, slices, words
 BAND_GROWTH = 1.4
 #: Bits of a sketch for each shingle, so that few differences cancel out, and its 64-bit words at most.
 SKETCH_BITS, SKETCH_WORDS = 8, 256
+#: How many members of a component a text outside it is compared with before all remaining pairs are.
+SECOND_LEADERS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -198,6 +200,9 @@ def shingles_of(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 HAMMING = "aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
 
+#: A sketch with each four words folded into one. Shingles may cancel out, so its distances are never larger.
+SHORTENED = "transform(sequence(0, (size(sketch) - 1) div 4), i -> aggregate(slice(sketch, i * 4 + 1, 4), 0L, (s, x) -> s ^ x))"
+
 
 def verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are alike enough."""
@@ -233,36 +238,51 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     shingles = stored(shingles_of(docs, sketches.select("node", *same).distinct(), size), "candidate_shingles")
 
     sketches = sketches.select("node", "band", "n", "sketch")
-    close = F.expr(f"{HAMMING.format(a='sketch_a', b='sketch_b')} * {100 + percent} <= (n_a + n_b) * {100 - percent}")
+    close = lambda sketch: F.expr(
+        f"{HAMMING.format(a=f'{sketch}_a', b=f'{sketch}_b')} * {100 + percent} <= (n_a + n_b) * {100 - percent}"
+    )
     side = lambda df, c, *keep: df.select(*keep, *(F.col(x).alias(f"{x}_{c}") for x in df.columns if x not in keep))
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs (``node_a``, ``node_b``) of a band that are linked."""
+        pairs = pairs.select("node_a", "node_b", "band").distinct()
+        pairs = pairs.join(side(sketches, "a", "band"), ["node_a", "band"]).join(side(sketches, "b", "band"), ["node_b", "band"])
+        near = pairs.where(close("sketch")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        return verified(near, shingles, percent)
+
     central = shared.groupBy("node", "band").agg(F.sum("met").alias("met"))
     leaders = shared.drop("met").join(central, ["node", "band"]).groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
-    led = shared.join(leaders, "key").where("node != leader")
-    pairs = led.select(F.col("leader").alias("node_a"), F.col("node").alias("node_b"), "band").distinct()
-    pairs = pairs.join(side(sketches, "a", "band"), ["node_a", "band"]).join(side(sketches, "b", "band"), ["node_b", "band"])
-    as_pairs = lambda df: df.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    first_links = stored(verified(as_pairs(pairs.where(close)), shingles, percent), "first_links")
-
-    components = connected_components(first_links)
-    placed = shared.join(components, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
-    # The leader has been compared with all others, so a block is open only if those differ among themselves.
-    among = F.when(F.col("node") != F.col("leader"), F.col("component"))
-    mains = (
-        placed.join(leaders, "key")
-        .groupBy("key", "leader")
-        .agg(F.min(among).alias("low"), F.max(among).alias("high"), F.max(F.when(among.isNull(), F.col("component"))).alias("main"))
-        .where("low < high")
-    )
-    waiting = placed.join(mains.select("key", "leader", "main"), "key").where("node != leader").drop("leader")
-    open_ = stored(waiting.withColumn("main", F.col("component") == F.col("main")), "open_blocks")
-    compared = open_.join(sketches, ["node", "band"])
+    leaders = stored(leaders, "leaders")
+    led = shared.join(leaders, "key").where("node != leader").select(F.col("leader").alias("node_a"), F.col("node").alias("node_b"), "band")
+    components = connected_components(stored(linked(led), "first_links"))
+
+    def still_open() -> DataFrame:
+        """Members of blocks that hold several components, and whether each is in the leader's (``main``)."""
+        placed = shared.join(components, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+        # The leader has been compared with all others, so a block is open only if those differ among themselves.
+        among = F.when(F.col("node") != F.col("leader"), F.col("component"))
+        mains = (
+            placed.join(leaders, "key")
+            .groupBy("key", "leader")
+            .agg(F.min(among).alias("low"), F.max(among).alias("high"), F.max(F.when(among.isNull(), F.col("component"))).alias("main"))
+            .where("low < high")
+        )
+        waiting = placed.join(mains.select("key", "leader", "main"), "key").where("node != leader").drop("leader")
+        return stored(waiting.withColumn("main", F.col("component") == F.col("main")), "open_blocks")
+
+    merged = lambda links: connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    # Members outside the main component meet a few others inside it, which links most that belong there.
+    open_ = still_open()
+    drawn = F.xxhash64("node", F.pmod("key", F.lit(SECOND_LEADERS)))
+    second = open_.where("main").groupBy("key").agg(F.min(F.struct(drawn.alias("drawn"), "node"))["node"].alias("node_a"))
+    components = merged(stored(linked(open_.where("not main").withColumnRenamed("node", "node_b").join(second, "key")), "second_links"))
+
+    # Short sketches choose the pairs of what is still open, so that each block's rows stay small.
+    compared = still_open().join(sketches.select("node", "band", "n", F.expr(SHORTENED).alias("short")), ["node", "band"])
     apart = (F.col("component_a") < F.col("component_b")) | (F.col("main_b") & (F.col("component_a") != F.col("component_b")))
-    others = side(compared.where("not main"), "a", "key").join(side(compared, "b", "key"), "key").where(apart & close)
-    more_links = verified(as_pairs(others), shingles, percent)
-
-    joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    final = connected_components(joined.union(more_links))
+    others = side(compared.where("not main"), "a", "key", "band").join(side(compared, "b", "key", "band"), ["key", "band"])
+    final = merged(linked(others.where(apart & close("short"))))
     groups = nodes.join(final, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     rows = every.join(groups, same, "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
