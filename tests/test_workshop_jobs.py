@@ -141,6 +141,19 @@ def test_parts_fitted_together(spark, tables):
     assert parts_fitted_together(tables["job_parts"].limit(0), tables["inventory"]).count() == 0
 
 
+def test_parts_of_a_very_large_job(spark, tables):
+    """One job with 3,000 items, made up for the test, shares three of them with four small jobs, and all with jobs of two."""
+    items = [f"item{i:04}" for i in range(3000)]
+    inventory = spark.createDataFrame([(i, i, i) for i in items], "id string, part_no string, name string")
+    lines = [("large", i) for i in items] + [(f"job{j}", i) for j in range(4) for i in items[7:10]]
+    lines += [(f"pair{k}-{i}", items[j % len(items)]) for k in (1, 2, 5) for i in range(len(items)) for j in (i, i + k)]
+    job_parts = spark.createDataFrame(lines, "job_id string, part_no string").selectExpr("*", "part_no as description", "1 as qty")
+    a, b, c = items[7:10]
+    got = parts_fitted_together(job_parts, inventory).collect()
+    # two neighbours and two next but one are also fitted in a job of two
+    assert {tuple(r["items"]): r.jobs for r in got} == {(a, b): 6, (b, c): 6, (a, c): 6, (a, b, c): 5}
+
+
 def test_erased_customers_keep_their_amounts(tables):
     cutoff = dt.date(2024, 1, 1)
     owned = tables.get_many(("customers", "vehicles", "jobs"))
