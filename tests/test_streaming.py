@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -90,6 +91,23 @@ def test_streams_equal_the_batch_result_in_any_file_order(spark, small_dir, scra
     assert alerts == _alerts(inventory, t["requests"]) and alerts
 
 
+@pytest.fixture
+def memory_state(spark):
+    """A session that keeps the state of streams in memory, as Spark does unless told otherwise."""
+    before = spark.conf.get(requests_ingest.STATE_STORE)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(requests_ingest.STATE_STORE, in_memory)
+    yield
+    assert spark.conf.get(requests_ingest.STATE_STORE) == in_memory
+    spark.conf.set(requests_ingest.STATE_STORE, before)
+
+
+def test_ledger_runs_in_a_session_with_default_settings(spark, small_dir, memory_state):
+    t = Tables(spark, small_dir)
+    moved = sorted(map(tuple, stock_balances.run_stream_stock_balances(spark, small_dir).collect()))
+    assert moved == sorted(map(tuple, stk.apply_stock_movements(t["inventory"], t["requests"]).movements.collect()))
+
+
 def test_late_movements_redo_only_what_they_change():
     """Blocks fed in any order end as if all had come in order."""
     draw = random.Random(4)

@@ -28,7 +28,7 @@ from wrenchwork.schemas import MOVEMENT_TYPES
 from wrenchwork.sources.requests import BAD_PAYLOAD, NOT_FOUND, field, is_object, number, with_doc
 from wrenchwork.session import output_dir
 from wrenchwork.sources.tables import read_table, write_table
-from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, read_request_stream, stream_folder
+from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, read_request_stream, start_on_disk, stream_folder
 
 # Ship the state functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,7 +103,7 @@ class StockLedger(StatefulProcessor):
         self.blocks = handle.getMapState("blocks", "block long", "moves binary")
 
     def _block(self, block: int) -> np.ndarray:
-        held = self.blocks.getValue((block,)) if self.blocks.containsKey((block,)) else None
+        held = self.blocks.getValue((block,))
         return np.frombuffer(held[0], MOVES).copy() if held else np.zeros(0, MOVES)
 
     def _receive(self, rows: pd.DataFrame) -> set[int]:
@@ -117,14 +117,16 @@ class StockLedger(StatefulProcessor):
         return set(np.unique(place).tolist())
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        opening, version = self.head.get() if self.head.exists() else (None, 0)
+        head = self.head.get()
+        opening, version = head or (None, 0)
         touched: set[int] = set()
         for pdf in rows:
             if opening is None:
                 opening = int(pdf["opening"].iloc[0])
             touched |= self._receive(pdf)
         self.head.update((opening, version + 1))
-        stored = sorted(k[0] for k in self.blocks.keys())
+        # a new item has no other blocks, so they need not be listed
+        stored = sorted(k[0] for k in self.blocks.keys()) if head else sorted(touched)
         previous, again = None, False
         for block in stored[stored.index(min(touched)) :]:
             if not again and block not in touched:
@@ -204,7 +206,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def start_stream(rows: DataFrame, path: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     """Writes a stream's rows to Parquet files, each micro-batch exactly once."""
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    return start_on_disk(rows.sparkSession, writer, available_now)
 
 
 def start_stock_ledger(
