@@ -108,6 +108,12 @@ def test_ledger_runs_in_a_session_with_default_settings(spark, small_dir, memory
     assert moved == sorted(map(tuple, stk.apply_stock_movements(t["inventory"], t["requests"]).movements.collect()))
 
 
+def test_alerts_run_in_a_session_with_default_settings(spark, small_dir, memory_state):
+    t = Tables(spark, small_dir)
+    alerts = low_stock_alerts.run_stream_low_stock_alerts(spark, small_dir)
+    assert sorted(map(tuple, alerts.collect())) == _alerts(t["inventory"], t["requests"])
+
+
 def test_late_movements_redo_only_what_they_change():
     """Blocks fed in any order end as if all had come in order."""
     draw = random.Random(4)
