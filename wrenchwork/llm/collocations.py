@@ -125,9 +125,12 @@ def longer_places(places: DataFrame, known: Callable[[np.ndarray], np.ndarray])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = [np.where(left > 0, join_codes(left, right), 0) for left, right in _neighbours(batch)]
-            row = np.concatenate([np.zeros(0, np.uint64), *joined])
-            row[~known(row)] = 0
+            row = np.zeros(len(batch.column("phrases").flatten()), np.uint64)
+            at = 0
+            for left, right in _neighbours(batch):
+                codes = np.where(left > 0, join_codes(left, right), 0)
+                row[at : at + len(codes)] = np.where(known(codes), codes, 0)
+                at += len(codes)
             sizes = batch.column("phrases").value_lengths().fill_null(0).to_numpy()
             stops = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(stops, pa.array(row.view(np.int64)))], ["phrases"])
