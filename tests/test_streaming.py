@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -132,3 +134,65 @@ def test_late_movements_redo_only_what_they_change():
     assert (held == expected).all()
     _, moved_on = stock_balances.carry_balance(held, 7, again=True)
     assert not moved_on
+
+
+class CountedState:
+    """A map of state values in memory that counts how often it is asked."""
+
+    def __init__(self) -> None:
+        self.values, self.calls = {}, 0
+
+    def exists(self):
+        self.calls += 1
+        return bool(self.values)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+
+def _ledger() -> tuple[stock_balances.StockLedger, dict[str, CountedState]]:
+    states = {"items": CountedState(), "blocks": CountedState()}
+    ledger = stock_balances.StockLedger()
+    ledger.init(SimpleNamespace(getMapState=lambda name, *_: states[name]))
+    return ledger, states
+
+
+def _moves(draw: random.Random, items: int, seqs: range) -> pd.DataFrame:
+    rows = [(f"item {draw.randrange(items)}", s, s, draw.choice([0, 0, 1, 1, 1, 2, 5]), draw.randrange(9), 7) for s in seqs]
+    return pd.DataFrame(rows, columns=["item", "seq", "ts", "action", "qty", "opening"])
+
+
+def test_state_calls_follow_the_items_and_not_the_time_between_their_movements():
+    ledger, states = _ledger()
+    rows = _moves(random.Random(5), 20, range(0, 1000 << 20, 1 << 20))
+    assert sum(len(r) for r in ledger.handleInputRows((0,), iter([rows]), None)) == 1000
+    assert sum(s.calls for s in states.values()) <= 3 * 20
+
+
+@pytest.mark.parametrize(("block", "held"), [(1 << 12, 1 << 18), (8, 20)])
+def test_divided_blocks_give_the_balances_of_one_pass(block, held, monkeypatch):
+    monkeypatch.setattr(stock_balances, "BLOCK_MOVES", block)
+    monkeypatch.setattr(stock_balances, "HELD_MOVES", held)
+    rows = _moves(random.Random(6), 5, range(600))
+    expected = {}
+    for _, of_item in rows.groupby("item"):
+        moves = np.zeros(len(of_item), stock_balances.MOVES)
+        for name in ("seq", "action", "qty"):
+            moves[name] = of_item[name]
+        moves["outcome"] = stock_balances.OPEN
+        stock_balances.carry_balance(moves, 7, again=False)
+        expected |= {int(m["seq"]): (stock_balances.OUTCOMES[m["outcome"]], int(m["before"]), int(m["after"])) for m in moves}
+    ledger, _ = _ledger()
+    mixed, got = rows.sample(frac=1, random_state=6), {}
+    for at in range(0, 600, 90):
+        batch = mixed.iloc[max(at - 10, 0) : at + 90]  # some rows come twice
+        for report in ledger.handleInputRows((0,), iter([batch.iloc[:40], batch.iloc[40:]]), None):
+            for r in report.itertuples():
+                assert r.corrects == (r.seq in got) and r.version >= got.get(r.seq, (0,))[0]
+                got[r.seq] = (r.version, r.outcome, r.before_milli, r.after_milli)
+    assert {seq: tuple(row[1:]) for seq, row in got.items()} == expected

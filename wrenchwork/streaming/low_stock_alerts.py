@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wrenchwork.sources.tables import read_table
 from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, read_request_stream, stream_folder
-from wrenchwork.streaming.stock_balances import APPLIED, latest_versions, ledger_stream, start_stream
+from wrenchwork.streaming.stock_balances import APPLIED, STATE_LAYOUT, latest_versions, ledger_stream, start_stream
 
 
 def alert_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_stream_low_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the alerts over the request log until they have caught up."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
-    out = stream_folder(spark, "low_stock_alerts", source)
+    out = stream_folder(spark, f"low_stock_alerts_{STATE_LAYOUT}", source)
     inventory = read_table(spark, tables_dir, "inventory")
     start_alerts(spark, source, inventory, out, max_files_per_trigger=CATCH_UP_FILES_PER_TRIGGER).awaitTermination()
     return current_alerts(spark, out)

@@ -1,13 +1,13 @@
 """A continuously updated stock ledger from the adjustment stream, exact in whatever order files arrive.
 
 Whether a removal is refused depends on everything before it, so a movement that arrives late can change
-the outcome of later ones. The state therefore keeps each item's movements, in blocks of consecutive
-``seq``s, together with what became of them. New movements are put into their blocks; then the balance is carried
+the outcome of later ones. The state therefore keeps each item's movements, in seq order and in blocks of limited length, together with
+what became of them. New movements are put into their blocks; then the balance is carried
 on from the first of them, and only until it meets a balance that was right already. Movements that came
 out differently are reported again with a higher ``version``, and the highest version counts.
 
-Blocks lie in RocksDB, on disk; at most one is in memory at a time, so neither a hot item nor a long history
-fills it. A redelivered ``seq`` is found in its block and counts once, across batches and restarts. Opening
+Blocks lie in RocksDB, on disk, and a limited number of movements is in memory at a time, so neither a hot
+item nor a long history fills it. Most items move rarely, so many of them share one call of the state function. A redelivered ``seq`` is found in its block and counts once, across batches and restarts. Opening
 balances come from a stream-static join with the inventory table. Balances never expire.
 """
 
@@ -34,8 +34,14 @@ from wrenchwork.streaming.requests_ingest import CATCH_UP_FILES_PER_TRIGGER, rea
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCALE = 1000
-#: Consecutive seqs whose movements of one item are kept together.
-BLOCK_SEQS = 1 << 16
+#: Groups that the items are dealt into; the items of a group are worked on together.
+ITEM_GROUPS = 1024
+#: Movements of one item that are kept together at most.
+BLOCK_MOVES = 1 << 12
+#: Movements that a task holds in memory before it writes them to the state store.
+HELD_MOVES = 1 << 18
+#: Counts changes of the state's layout. A stream can only go on from a checkpoint of its own layout.
+STATE_LAYOUT = 2
 APPLIED, INSUFFICIENT, BAD_TYPE = "applied", "insufficient", "bad_type"
 OUTCOMES = (APPLIED, INSUFFICIENT, BAD_TYPE, BAD_PAYLOAD, NOT_FOUND)
 #: The outcome of a movement that has not been applied yet.
@@ -95,67 +101,125 @@ def carry_balance(moves: np.ndarray, balance: int, again: bool) -> tuple[np.ndar
     return np.array(changed, dtype=np.int64), True
 
 
+class Item:
+    """What a batch needs to know of an item: where its blocks start, and which of them have new movements."""
+
+    def __init__(self, opening: int, version: int, starts: list[int]) -> None:
+        self.opening, self.version, self.starts = opening, version, starts
+        self.touched: set[int] = set()
+
+
 class StockLedger(StatefulProcessor):
-    """One item's movements and balances."""
+    """Movements and balances of a group of items."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.head = handle.getValueState("head", "opening long, version long")
-        self.blocks = handle.getMapState("blocks", "block long", "moves binary")
-
-    def _block(self, block: int) -> np.ndarray:
-        held = self.blocks.getValue((block,))
-        return np.frombuffer(held[0], MOVES).copy() if held else np.zeros(0, MOVES)
-
-    def _receive(self, rows: pd.DataFrame) -> set[int]:
-        moves = np.zeros(len(rows), MOVES)
-        for name in ("seq", "ts", "action", "qty"):
-            moves[name] = rows[name].to_numpy()
-        moves["outcome"] = OPEN
-        place = moves["seq"] // BLOCK_SEQS
-        for block in np.unique(place).tolist():
-            self.blocks.updateValue((block,), (merge_moves(self._block(block), moves[place == block]).tobytes(),))
-        return set(np.unique(place).tolist())
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        head = self.head.get()
-        opening, version = head or (None, 0)
-        touched: set[int] = set()
-        for pdf in rows:
-            if opening is None:
-                opening = int(pdf["opening"].iloc[0])
-            touched |= self._receive(pdf)
-        self.head.update((opening, version + 1))
-        # a new item has no other blocks, so they need not be listed
-        stored = sorted(k[0] for k in self.blocks.keys()) if head else sorted(touched)
-        previous, again = None, False
-        for block in stored[stored.index(min(touched)) :]:
-            if not again and block not in touched:
+        self.items = handle.getMapState("items", "item string", "opening long, version long, starts binary")
+        self.blocks = handle.getMapState("blocks", "item string, start long", "moves binary")
+        self.held: dict[tuple[str, int], np.ndarray] = {}
+        self.n_held = 0
+
+    def _block(self, item: str, start: int) -> np.ndarray:
+        if (item, start) not in self.held:
+            self._hold(item, start, np.frombuffer(self.blocks.getValue((item, start))[0], MOVES).copy())
+        return self.held[item, start]
+
+    def _hold(self, item: str, start: int, moves: np.ndarray) -> None:
+        if self.n_held > HELD_MOVES:
+            self._write()
+        self.n_held += len(moves) - len(self.held.get((item, start), ()))
+        self.held[item, start] = moves
+
+    def _write(self) -> None:
+        for block, moves in self.held.items():
+            self.blocks.updateValue(block, (moves.tobytes(),))
+        self.held, self.n_held = {}, 0
+
+    def _find(self, item: str, opening: int, any_known: bool) -> Item:
+        known = self.items.getValue((item,)) if any_known else None
+        if known:
+            return Item(known[0], known[1], np.frombuffer(known[2], np.int64).tolist())
+        first = int(np.iinfo(np.int64).min)
+        self._hold(item, first, np.zeros(0, MOVES))
+        return Item(opening, 0, [first])
+
+    def _receive(self, name: str, item: Item, new: np.ndarray) -> None:
+        """Puts new movements into their blocks; a block that gets too long is divided."""
+        place = np.searchsorted(item.starts, new["seq"], side="right") - 1
+        for start, chosen in [(item.starts[i], place == i) for i in np.unique(place)]:
+            known = self._block(name, start)
+            moves = merge_moves(known, new[chosen])
+            if len(moves) == len(known):
+                continue  # only redelivered copies
+            size = len(moves) if len(moves) <= BLOCK_MOVES else BLOCK_MOVES // 2
+            for at in range(0, len(moves), size):
+                part = moves[at : at + size].copy()
+                begin = int(part["seq"][0]) if at else start
+                self._hold(name, begin, part)
+                if at:
+                    item.starts.append(begin)
+                if (part["outcome"] == OPEN).any():
+                    item.touched.add(begin)
+                else:
+                    item.touched.discard(begin)
+        item.starts.sort()
+
+    def _carry(self, name: str, item: Item) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Movements that came out otherwise than before, and whether they had been reported already."""
+        balance, again = item.opening, False
+        for at in range(item.starts.index(min(item.touched)), len(item.starts)):
+            start = item.starts[at]
+            if not again and start not in item.touched:
                 continue
-            if not again:
-                at = stored.index(block)
-                previous = int(self._block(stored[at - 1])["after"][-1]) if at else opening
-            moves = self._block(block)
+            if not again and at:
+                balance = int(self._block(name, item.starts[at - 1])["after"][-1])
+            moves = self._block(name, start).copy()
             was_open = moves["outcome"] == OPEN
-            if not again and not was_open.any():
-                continue  # only redelivered copies
-            changed, again = carry_balance(moves, previous, again)
-            previous = int(moves["after"][-1])
-            self.blocks.updateValue((block,), (moves.tobytes(),))
+            changed, again = carry_balance(moves, balance, again)
+            balance = int(moves["after"][-1])
+            self._hold(name, start, moves)
             if len(changed):
-                yield self._report(key[0], moves[changed], version, ~was_open[changed])
+                yield moves[changed], ~was_open[changed]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        any_known = self.items.exists()
+        items: dict[str, Item] = {}
+        for pdf in rows:
+            moves = np.zeros(len(pdf), MOVES)
+            for column in ("seq", "ts", "action", "qty"):
+                moves[column] = pdf[column].to_numpy()
+            moves["outcome"] = OPEN
+            opening = pdf["opening"].to_numpy()
+            for name, places in pdf.groupby("item", sort=False).indices.items():
+                if name not in items:
+                    items[name] = self._find(name, int(opening[places[0]]), any_known)
+                self._receive(name, items[name], moves[places])
+        found, n_found = [], 0
+        for name, item in items.items():
+            for moves, corrects in self._carry(name, item) if item.touched else ():
+                found.append((name, item.version, moves, corrects))
+                n_found += len(moves)
+                if n_found > BLOCK_MOVES:
+                    yield self._report(found)
+                    found, n_found = [], 0
+            self.items.updateValue((name,), (item.opening, item.version + 1, np.array(item.starts, np.int64).tobytes()))
+        self._write()
+        if found:
+            yield self._report(found)
 
     @staticmethod
-    def _report(item: str, moves: np.ndarray, version: int, corrects: np.ndarray) -> pd.DataFrame:
+    def _report(found: list[tuple[str, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        names, versions, parts, corrects = zip(*found, strict=True)
+        moves, sizes = np.concatenate(parts), [len(p) for p in parts]
         return pd.DataFrame(
             {
                 "seq": moves["seq"],
-                "item_id": item,
+                "item_id": np.repeat(np.array(names, dtype=object), sizes),
                 "ts": moves["ts"].astype("datetime64[us]"),
-                "outcome": [OUTCOMES[o] for o in moves["outcome"].tolist()],
+                "outcome": np.array(OUTCOMES, dtype=object)[moves["outcome"]],
                 "before_milli": moves["before"],
                 "after_milli": moves["after"],
-                "version": version,
-                "corrects": corrects,
+                "version": np.repeat(versions, sizes),
+                "corrects": np.concatenate(corrects),
             }
         )
 
@@ -181,7 +245,8 @@ def ledger_stream(stream: DataFrame, inventory: DataFrame) -> DataFrame:
     for place, name in enumerate(MOVEMENT_TYPES):
         action = action.when(F.col("mtype") == name, F.lit(place))
     checked = moves.join(opening, "item_id", "left").select(
-        F.coalesce("item_id", F.lit("")).alias("key"),
+        F.pmod(F.xxhash64(F.coalesce("item_id", F.lit(""))), F.lit(ITEM_GROUPS)).alias("key"),
+        F.coalesce("item_id", F.lit("")).alias("item"),
         "seq",
         F.unix_micros(F.col("ts").cast("timestamp")).alias("ts"),
         action.otherwise(refused(BAD_TYPE)).alias("action"),
@@ -242,7 +307,7 @@ def run_stream_stock_balances(spark: SparkSession, tables_dir: str) -> DataFrame
     """Runs the ledger over the request log until it has caught up, writes the current balance
     per item into a new run folder, and returns every movement's outcome."""
     source = f"{tables_dir.rstrip('/')}/requests*.parquet"
-    out = stream_folder(spark, "stock_ledger", source)
+    out = stream_folder(spark, f"stock_ledger_{STATE_LAYOUT}", source)
     query = start_stock_ledger(
         spark, source, read_table(spark, tables_dir, "inventory"), out, max_files_per_trigger=CATCH_UP_FILES_PER_TRIGGER
     )
