@@ -216,3 +216,26 @@ def test_saving_records(spark):
     assert people == {"c1": ("Ann", "3", None, None, "individual"), "c2": ("Bo", None, None, "t", "individual")}
     assert [(r.id, r.customer_id, r.year) for r in run.tables["vehicles"].collect()] == [("v1", "c2", 2020)]
     assert [(r.id, r.qty, r.cost_price) for r in run.tables["inventory"].collect()] == [("i1", Decimal("2.5"), 0)]
+
+
+def counted(spark, rows):
+    """The rows, and a counter of how often Spark makes one of them."""
+    made_rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made_rows.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), made_rows
+
+
+def test_a_batch_of_records_is_made_once(spark):
+    """A batch may be the result of a long query, so its rows are not made anew for each table and step."""
+    tables = {n: made(spark, n) for n in SAVED_TABLES}
+    rows = [(n, NOW, "staff", f"s{n % 3}", json.dumps({"name": f"made-up {n}"})) for n in range(9)]
+    batch, times = counted(spark, spark.createDataFrame(rows, "seq long, ts timestamp_ntz, table_name string, id string, payload string"))
+    run = save_records(tables, batch)
+    assert sorted(r.outcome for r in run.outcomes.collect()) == ["added"] * 3 + ["edited"] * 6
+    assert {r.id: r.name for r in run.tables["staff"].collect()} == {f"s{n}": f"made-up {n + 6}" for n in range(3)}
+    assert times.value == len(rows)

@@ -5,29 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wrenchwork.session import output_dir
+from wrenchwork.functions.frames import stored
 
-
-#: Whether Spark removes the shuffle files of a query as soon as it has ended.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
-    """Writes ``df`` beneath the cluster's shared folder and reads it back.
-
-    What follows starts from the written table, so a lost executor costs a reread and no
-    recomputation, and the shuffle files that led to the table are given back at once. ``options``
-    are those of Spark's Parquet writer.
-    """
-    spark = df.sparkSession
-    path = output_dir(spark, job)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["holdout", "read_documents", "stored"]
 
 
 def read_documents(spark, folder: str) -> DataFrame:

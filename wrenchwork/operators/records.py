@@ -8,15 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchwork.functions.frames import stored
 from wrenchwork.functions.ids import derived_id
 from wrenchwork.operators.tables import INVALID, MISSING_REFERENCE, append_rows, patch_rows
 from wrenchwork.schemas import FOREIGN_KEYS, SCHEMAS
-from wrenchwork.session import shared_dir
 from wrenchwork.sources.requests import has_key, is_null_or_absent, typed_field, with_doc
 
 #: Tables that take records this way, parents before the tables that refer to them.
 SAVED_TABLES = ("customers", "vehicles", "staff", "expenses", "inventory")
 
+#: Folder of the intermediate tables, beneath the cluster's shared one.
+STEPS = "saved_records"
+
 ADDED = "added"
 EDITED = "edited"
 
@@ -37,30 +40,29 @@ def _typed(records: DataFrame, name: str) -> DataFrame:
     return with_doc(records).select("seq", "ts", "id", *[v.alias(c) for c, v in values.items()], misfit.alias("misfit"))
 
 
-def _save(table: DataFrame, records: DataFrame, name: str, saved: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    records = records.withColumn("id", F.coalesce("id", derived_id(name, F.col("seq"))))
+def _save(table: DataFrame, records: DataFrame, name: str, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The table with the new rows, the table with the edits too, and the outcomes. ``parents`` hold all rows that may be named."""
     known = table.select("id").distinct()
     first = records.join(known, "id", "left_anti").groupBy("id").agg(F.min("seq").alias("seq"))
-    new = _typed(records.join(first, ["id", "seq"], "left_semi"), name)
-    parents = {parent: saved[parent] for child, _, parent in FOREIGN_KEYS if child == name}
-    new = new.checkpoint()
+    records = stored(records.join(first.select("seq", F.lit(ADDED).alias("done")), "seq", "left"), STEPS)
+    new = stored(_typed(records.where("done is not null"), name), STEPS)
     added = append_rows(table, new.where("not misfit").drop("misfit"), name, parents)
-    table = added.table.checkpoint()
+    table = stored(added.table, STEPS)
     refused = [added.rejects, new.where("misfit").select("seq", "id", F.lit(INVALID).alias("reason"))]
 
-    edits = records.join(first, ["id", "seq"], "left_anti")
+    edits = records.where("done is null").select("seq", "id", "payload")
     for child, column, parent in FOREIGN_KEYS:
         if child == name:
-            ids = saved[parent].select(F.col("id").alias("_parent")).distinct()
-            sent = with_doc(edits).withColumn("_sent", typed_field(column, SCHEMAS[name][column].dataType))
-            orphan = sent.where("_sent is not null").join(ids, F.col("_sent") == F.col("_parent"), "left_anti")
-            refused.append(orphan.select("seq", "id", F.lit(f"{MISSING_REFERENCE}:{column}").alias("reason")))
-            edits = edits.join(orphan.select("seq"), "seq", "left_anti")
-    edited = patch_rows(table, edits.select("seq", "id", "payload").checkpoint(), name)
-    refusals = reduce(DataFrame.unionByName, [*refused, edited.rejects]).select("seq", "reason").checkpoint()
-    is_new = first.select("seq", F.lit(ADDED).alias("done"))
-    outcomes = records.select("seq", "id").join(refusals, "seq", "left").join(is_new, "seq", "left")
-    return edited.table.checkpoint(), outcomes.select("seq", F.lit(name).alias("table_name"), "id", F.coalesce("reason", "done", F.lit(EDITED)).alias("outcome"))
+            ids = parents[parent].select(F.col("id").alias("_parent")).distinct()
+            sent = with_doc(edits).select("seq", "id", "payload", typed_field(column, SCHEMAS[name][column].dataType).alias("_sent"))
+            sent = stored(sent.join(ids, F.col("_sent") == F.col("_parent"), "left"), STEPS)
+            orphan = F.col("_sent").isNotNull() & F.col("_parent").isNull()
+            refused.append(sent.where(orphan).select("seq", "id", F.lit(f"{MISSING_REFERENCE}:{column}").alias("reason")))
+            edits = sent.where(~orphan).select("seq", "id", "payload")
+    edited = patch_rows(table, edits, name)
+    refusals = reduce(DataFrame.unionByName, [*refused, edited.rejects]).select("seq", "reason")
+    outcomes = records.select("seq", "id", "done").join(refusals, "seq", "left")
+    return table, edited.table, outcomes.select("seq", F.lit(name).alias("table_name"), "id", F.coalesce("reason", "done", F.lit(EDITED)).alias("outcome"))
 
 
 def save_records(tables: dict[str, DataFrame], records: DataFrame) -> SaveRun:
@@ -73,10 +75,13 @@ def save_records(tables: dict[str, DataFrame], records: DataFrame) -> SaveRun:
     rules or name an unknown customer are refused whole. If an id's first record is refused, its later ones
     find no row. ``outcomes`` has a row for each record of a known table.
     """
-    shared_dir(records.sparkSession)  # each step is cut by a checkpoint in the shared folder
-    saved, outcomes = {}, []
+    # the batch may be costly to make, so it is made once, and each table reads its own part only
+    batch = records.where(F.col("table_name").isin(*SAVED_TABLES)).select("seq", "ts", "table_name", "id", "payload")
+    batch = stored(batch, STEPS)
+    grown, saved, outcomes = {}, {}, []
     for name in SAVED_TABLES:
-        batch = records.where(F.col("table_name") == name).select("seq", "ts", "id", "payload")
-        saved[name], done = _save(tables[name], batch, name, saved)
+        mine = batch.where(F.col("table_name") == name).select("seq", "ts", F.coalesce("id", derived_id(name, F.col("seq"))).alias("id"), "payload")
+        parents = {parent: grown[parent] for child, _, parent in FOREIGN_KEYS if child == name}
+        grown[name], saved[name], done = _save(tables[name], mine, name, parents)
         outcomes.append(done)
     return SaveRun(outcomes=reduce(DataFrame.unionByName, outcomes), tables=saved)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from wrenchwork.functions.frames import with_values
+from wrenchwork.functions.frames import stored, with_values
 from wrenchwork.functions.ids import derived_id, document_number, number_suffix
 from wrenchwork.operators.integrity import row_reasons
 from wrenchwork.operators.numbering import number_rows
@@ -165,6 +165,9 @@ def patch_rows(table: DataFrame, patches: DataFrame, name: str, key: str = "id")
     checked = p.join(known, "id", "left").withColumn(
         "reason", F.when(F.col("_known").isNull(), F.lit(NOT_FOUND)).when(bad, F.lit(INVALID))
     )
+    # both the new table and the refusals come from here, and reading the payloads is most of the work
+    sent = [c for f in editable for c in (f"has_{f.name}", f"v_{f.name}")]
+    checked = stored(checked.select("seq", "id", "reason", *sent), "checked_patches")
     winners = checked.filter(F.col("reason").isNull()).groupBy("id").agg(
         *[
             F.max_by(F.struct(F.col(f"v_{f.name}").alias("v")), F.when(F.col(f"has_{f.name}"), F.col("seq"))).alias(f"w_{f.name}")
