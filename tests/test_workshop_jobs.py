@@ -19,6 +19,7 @@ from wrenchwork.operators.job_history import job_status_timeline
 from wrenchwork.operators.labels import LABEL_COLUMNS, label_changes, respell
 from wrenchwork.operators.records import SAVED_TABLES, save_records
 from wrenchwork.operators.reordering import draft_purchase_orders, parts_fitted_together, purchase_orders, reorder_levels, set_reorder_levels
+from wrenchwork.operators.stock import receive_bills
 from wrenchwork.schemas import SCHEMAS
 from wrenchwork.sources.tables import Tables
 
@@ -239,3 +240,17 @@ def test_a_batch_of_records_is_made_once(spark):
     assert sorted(r.outcome for r in run.outcomes.collect()) == ["added"] * 3 + ["edited"] * 6
     assert {r.id: r.name for r in run.tables["staff"].collect()} == {f"s{n}": f"made-up {n + 6}" for n in range(3)}
     assert times.value == len(rows)
+
+
+def test_received_bills_are_read_once(spark):
+    """The bills, the stock and the receipts of a made-up log come from one reading of its requests."""
+    item = {"part_no": "P1", "part_name": "oil", "qty": 2, "cost_price": 3}
+    payload = json.dumps({"supplier_id": "s", "bill_date": "2024-01-02", "items": [item]})
+    rows = [(n, NOW, "receive_bill", f"b{n}", payload) for n in range(4)]
+    requests, times = counted(spark, spark.createDataFrame(rows, "seq long, ts timestamp_ntz, kind string, target_id string, payload string"))
+    stock = made(spark, "inventory", {"id": "i1", "name": "oil", "part_no": "P1", "qty": Decimal(1), "created_at": NOW})
+    run = receive_bills(stock, requests)
+    assert [r.qty for r in run.inventory.collect()] == [9]
+    assert sorted(r.id for r in run.bills.collect()) == ["b0", "b1", "b2", "b3"]
+    assert run.stock_in.count() == 4
+    assert times.value == len(rows)

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchwork.functions.frames import with_values
+from wrenchwork.functions.frames import stored, with_values
 from wrenchwork.functions.ids import derived_id
 from wrenchwork.operators.matching import MATCH_AMBIGUOUS, MATCH_NAME, MATCH_PART_NO, match_lines
 from wrenchwork.sources.requests import (
@@ -180,6 +180,8 @@ def _ledger_rows(
         .when(~F.coalesce(F.col("mtype").isin(*MOVEMENT_TYPES), F.lit(False)), F.lit(BAD_TYPE)),
     )
     known = checked.filter(F.col("opening").isNotNull() | ~F.col("_receipt"))
+    # segments are found from the same rows that are folded, so the payloads are read once for both
+    known = stored(known.select("seq", "item_id", "day", "pre", "mtype", "qty", "opening", "_receipt"), "stock_moves")
     segmented = with_segments(known, segment_block)
     folded = (
         segmented.select(
@@ -285,7 +287,19 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
         | (x["cost_price"].isNotNull() & F.round(x["cost_price"], 2).try_cast("decimal(10,2)").isNull()),
     )
     bad_items = ~is_null_or_absent("items") & (F.col("items_v").isNull() | F.coalesce(misfit, F.lit(False)))
-    reqs = reqs.withColumn("pre", F.when(F.col("bad") | F.col("bill_date").isNull() | bad_items, F.lit(BAD_PAYLOAD)))
+    # stored with its fields read, as every table below starts from the bills
+    reqs = stored(
+        reqs.select(
+            "seq", "kind", "target_id", "ts", "day", "bill_date", "items_v",
+            F.when(F.col("bad") | F.col("bill_date").isNull() | bad_items, F.lit(BAD_PAYLOAD)).alias("pre"),
+            field("supplier_id").alias("supplier_id"),
+            field("bill_no").alias("bill_no"),
+            iso_date("due_date").alias("due_date"),
+            field("notes").alias("notes"),
+            F.coalesce(field("paid", "boolean"), F.lit(False)).alias("paid"),
+        ),
+        "received_bills",
+    )
     lines = reqs.filter(F.col("pre").isNull()).select(
         "seq", F.col("target_id").alias("bill_id"), F.posexplode("items_v").alias("position", "it")
     ).select(
@@ -330,12 +344,7 @@ def receive_bills(inventory: DataFrame, requests: DataFrame) -> ReceiptRun:
         .join(item_structs, "seq", "left")
         .select(
             F.col("target_id").alias("id"),
-            field("supplier_id").alias("supplier_id"),
-            field("bill_no").alias("bill_no"),
-            "bill_date",
-            iso_date("due_date").alias("due_date"),
-            field("notes").alias("notes"),
-            F.coalesce(field("paid", "boolean"), F.lit(False)).alias("paid"),
+            "supplier_id", "bill_no", "bill_date", "due_date", "notes", "paid",
             F.col("ts").alias("created_at"),
             F.coalesce(
                 F.transform("_items", lambda x: x.dropFields("position")),

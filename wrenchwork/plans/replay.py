@@ -31,7 +31,7 @@ from wrenchwork.operators import stock as stk
 from wrenchwork.operators.deletes import apply_deletions, delete_records
 from wrenchwork.schemas import TABLE_NAMES, TERMINAL_STATUSES
 from wrenchwork.session import output_dir
-from wrenchwork.sources.requests import command_requests
+from wrenchwork.sources.requests import command_requests, distinct_requests
 from wrenchwork.sources.tables import Tables, write_table
 
 STORED = tuple(n for n in TABLE_NAMES if n != "requests")
@@ -63,11 +63,14 @@ def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str |
     """Replays the log and writes the end state of every table; returns the row count per table."""
     t = Tables(spark, tables_dir)
     out = output_dir(spark, "replay_request_log", out_dir)
-    requests = t["requests"]
 
     def durable(df: DataFrame, name: str) -> DataFrame:
         return spark.read.parquet(write_table(df, f"{out}/_stage", name))
 
+    # without copies and laid out by kind, so that each command reads its own requests only
+    log = write_table(distinct_requests(t["requests"]), f"{out}/_stage", "requests", partition_by=["kind"])
+    requests = spark.read.schema(t["requests"].schema).parquet(log).select(t["requests"].columns)
+
     # estimates and conversions
     created = est.create_estimates(t["customers"], t["vehicles"], t["staff"], requests).estimates
     created = durable(created, "created_estimates")
@@ -80,10 +83,10 @@ def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str |
 
     # jobs: headers, lines, converted jobs
     checked = durable(
-        upd.checked_job_updates(t["jobs"], t["staff"], requests).drop("doc", "services", "parts"), "checked_updates"
+        upd.checked_job_updates(t["jobs"], t["staff"], requests).drop("doc", "keys", "payload"), "checked_updates"
     )
-    jobs = upd.apply_job_updates(t["jobs"], t["staff"], requests).jobs.unionByName(converted.jobs)
-    lines = upd.replace_job_lines(t["jobs"], t["job_services"], t["job_parts"], t["staff"], requests)
+    jobs = upd.apply_job_updates(t["jobs"], t["staff"], requests, checked).jobs.unionByName(converted.jobs)
+    lines = upd.replace_job_lines(t["jobs"], t["job_services"], t["job_parts"], t["staff"], requests, checked)
     services = lines.job_services.unionByName(converted.job_services)
     parts = lines.job_parts.unionByName(converted.job_parts)
     jobs, services, parts = durable(jobs, "jobs_updated"), durable(services, "job_services"), durable(parts, "job_parts")
@@ -130,7 +133,8 @@ def run_replay_request_log(spark: SparkSession, tables_dir: str, out_dir: str |
         "purchase_bills": bills,
         "estimates": converted.estimates,
     }
-    state = {k: durable(v, f"pre_delete_{k}") for k, v in state.items()}
+    at_rest = ("customers", "vehicles", "staff", "expenses", "job_services", "job_parts")  # stored or unchanged so far
+    state = {k: v if k in at_rest else durable(v, f"pre_delete_{k}") for k, v in state.items()}
     outcomes = spark.read.parquet(write_table(delete_records(state, requests).outcomes, f"{out}/_stage", "delete_outcomes"))
     remaining = apply_deletions(state, outcomes)
     counts = []
